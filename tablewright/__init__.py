@@ -11,3 +11,14 @@ operators compose with ``DataFrame.transform`` and with each other.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Python tasks (pandas UDFs, applyInPandas) carry this package's code with
+    # them, so executors need not have it installed.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -204,11 +204,14 @@ def describe_all(df: DataFrame) -> DataFrame:
     if mv:
         conv = {c: value_of(df, c) for c in num}
         conv.update({c: _ntz_micros(df, c) for c in tim})
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), conv[c].cast("double").alias("v"))
+        # Timestamps also travel as exact decimals so their mean keeps microsecond precision.
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), conv[c].cast("double").alias("v"),
+                                             (conv[c] if c in tim else F.lit(None)).cast("decimal(38,0)").alias("vd"))
                                     for c in mv]))
-        long = df.select(cells.alias("__c")).select("__c.column_name", "__c.v")
+        long = df.select(cells.alias("__c")).select("__c.column_name", "__c.v", "__c.vd")
         present = long.where(F.col("v").isNotNull())
-        mom = long.groupBy("column_name").agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
+        mean = F.coalesce(F.avg("vd").cast("double"), F.avg("v"))
+        mom = long.groupBy("column_name").agg(F.count("v").alias("count"), mean.alias("mean"),
                                               F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
                                               F.max("v").alias("max"))
         qs = exact_quantiles(present, ["column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
