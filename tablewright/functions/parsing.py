@@ -41,7 +41,7 @@ def is_number_text(c: Column) -> Column:
 def to_number(c: Column) -> Column:
     """The value of number text, NULL for anything else (so no 1d, NaN, inf or 1,000)."""
     t = F.trim(c)
-    return F.when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), F.try_cast(t, "double"))
+    return F.when(F.regexp_like(t, F.lit(NUMBER_PATTERN)), t.try_cast("double"))
 
 
 def parse_with(c: Column, layout: str) -> Column:
