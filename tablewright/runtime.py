@@ -39,3 +39,10 @@ def materialize(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder holding ``<name>.parquet`` files."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
