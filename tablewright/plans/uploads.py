@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.names import clean_name, unique_names
 from tablewright.functions.parsing import TIME_WORDS, first_layout, parse_by_layout, to_number
@@ -27,12 +28,12 @@ def scan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(spark, data_dir).manifest
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _clean_names(names: pd.Series) -> pd.Series:
     return names.map(clean_name)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _unique(names: pd.Series) -> pd.Series:
     return names.map(lambda arr: unique_names(list(arr)))
 
