@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tablewright.functions.names import clean_name, unique_names
 from tablewright.functions.parsing import TIME_WORDS, first_layout, parse_by_layout, to_number
 from tablewright.functions.values import percent, quality_score as score_of
-from tablewright.runtime import read_table
+from tablewright.runtime import materialize, read_table
 from tablewright.sources.uploads import UploadScan, scan_uploads
 
 
@@ -18,6 +18,12 @@ def scan(spark: SparkSession, data_dir: str) -> UploadScan:
     return scan_uploads(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_lines"))
 
 
+def scan_once(spark: SparkSession, data_dir: str) -> UploadScan:
+    """The scan checkpointed once, for jobs that read its parts several times."""
+    s = scan(spark, data_dir)
+    return UploadScan(manifest=materialize(s.manifest), headers=materialize(s.headers), cells=materialize(s.cells))
+
+
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed cells of every readable uploaded CSV file."""
     return scan(spark, data_dir).cells
@@ -140,7 +146,7 @@ def file_figures(s: UploadScan) -> DataFrame:
 
 def file_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every readable uploaded CSV file, ranked worst first."""
-    figs = file_figures(scan(spark, data_dir))
+    figs = file_figures(scan_once(spark, data_dir))
     mp = percent(F.col("missing_cells"), F.col("rows") * F.col("columns"))
     dp = percent(F.col("duplicate_rows"), F.col("rows"))
     scored = figs.withColumn("quality_score", score_of(mp, dp))
@@ -157,7 +163,7 @@ def clean_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows; its missing and distinct rows follow from per-(file, k) figures, so
     each session's figures are a few grouped aggregates over the cells."""
     files = read_table(spark, data_dir, "upload_files").select("file_id", "session_id")
-    s = scan(spark, data_dir)
+    s = scan_once(spark, data_dir)
     good = s.manifest.where((F.col("kind") == "csv") & F.col("error").isNull()) \
         .select("file_id", "rows", "columns").join(files, "file_id")
     per_session = good.groupBy("session_id").agg(F.count(F.lit(1)).alias("files_read"),
