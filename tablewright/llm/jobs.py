@@ -9,7 +9,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tablewright.llm import decontaminate, packing, privacy, quality, simhash, tokens
+from tablewright.llm import (
+    decontaminate, language, licenses, packing, privacy, quality, simhash, substrings, tokens, toxicity, vectors,
+)
 from tablewright.runtime import materialize, read_table
 
 
@@ -65,3 +67,43 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in each document, and how sure the best match is."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))))
+    starts = F.transform("phrases", lambda s: s["first"].cast("long"))
+    both = F.concat("phrases", "notices")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"), listed(F.col("phrases")).alias("base_labels"),
+        listed(both).alias("labels"), F.coalesce(F.array_max(F.transform(both, lambda s: s["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others with a cosine of 0.9 or more, and the one kept of its group."""
+    found = vectors.similar_vectors(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from texts outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.train_language_model(docs, docs.where(~held_out()).select("doc_id", F.col("lang").alias("label")))
+    return language.identify_languages(docs, model).withColumn("held_out", held_out()).select(
+        "doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    cut = substrings.drop_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity of toxic language; from one half on it counts as toxic."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train_severity_model(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.withColumn("toxic", (F.col("expected_severity") >= 0.5).cast("int"))
