@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from tablewright.runtime import materialize
+from tablewright.runtime import scratch_path
 
 BASE = 0x9E3779B97F4A7C15
 
@@ -68,12 +68,12 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """
     if window < 2:
         raise ValueError("a window needs two words at least")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
     def groups(batches):
         for batch in batches:
-            found = [anchored(t.as_py().encode().split(), window) for t in batch.column(1)]
+            found = [anchored((t.as_py() or "").encode().split() if i.is_valid else [], window) for i, t in zip(*batch.columns[:2])]
             rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
             anchor, passage, first, last = (np.concatenate(c) for c in zip(*found)) if found else ([],) * 4
             yield pa.RecordBatch.from_arrays(
@@ -84,6 +84,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
         for batch in batches:
             ids, out = batch.column(0), []
             for row, (text, found) in enumerate(zip(batch.column(1), batch.column(2))):
+                if not found.is_valid:
+                    continue
                 passages = Passages(text.as_py().encode().split())
                 for group in found.as_py():
                     at = np.arange(group["first"], group["last"] + 1)
@@ -94,20 +96,30 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(left.view(np.int64)), pa.array(right.view(np.int64)),
                                                   pa.array(at, pa.int32())], ["id", "left", "right", "first"])
 
-    rows = materialize(texts.mapInArrow(groups, f"id {kind}, anchor bigint, passage bigint, first int, last int"))
-    passages = rows.groupBy("anchor", "passage").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    anchors = passages.groupBy("anchor").agg((F.count("*") > 1).alias("differ"), (F.min("first_id") < F.max("last_id")).alias("shared")).where("shared")
-    judged = materialize(rows.join(passages.join(anchors, "anchor").where("differ or first_id < last_id"), ["anchor", "passage"])
-                         .select("id", "first", "last", "differ", (F.col("id") > F.col("first_id")).alias("repeated")))
-    open_ = judged.where("differ and not repeated").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
-    single = materialize(texts.join(open_, "id").select("id", "text", "found")
-                         .mapInArrow(windows, f"id {kind}, left bigint, right bigint, first int"))
+    rows = stored(texts.mapInArrow(groups, f"id {kind}, anchor bigint, passage bigint, first int, last int"), "anchors")
+    common = rows.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    rows = stored(rows.join(common, "anchor"), "shared-anchors")
+    passages = rows.groupBy("anchor", "passage").agg(F.min("id").alias("first_id"))
+    differ = passages.groupBy("anchor").agg((F.count("*") > 1).alias("differ"))
+    judged = stored(rows.join(passages.join(differ, "anchor"), ["anchor", "passage"]).where("differ or id > first_id")
+                    .select("id", "first", "last", (F.col("id") > F.col("first_id")).alias("repeated")), "passages")
+    open_ = judged.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    # A left join, so that the texts are shuffled as for the final cut, and only once.
+    single = (texts.join(open_.withColumnRenamed("id", "open_id"), F.col("id") == F.col("open_id"), "left").select("id", "text", "found")
+              .mapInArrow(windows, f"id {kind}, left bigint, right bigint, first int"))
     earliest = single.groupBy("left", "right").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     single = single.join(earliest, ["left", "right"]).where("id > first_id").select("id", "first", (F.col("first") + window).alias("end"))
     return (judged.where("repeated").select("id", "first", (F.col("last") + window).alias("end")).union(single)
             .groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back: smaller there than a checkpoint."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every text without the words that ``repeated_spans`` covers.
 
@@ -133,5 +145,5 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "doc
 
     spans = repeated_spans(docs, window, id_col, text_col)
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("row_id"), text_col).join(spans, F.col("row_id") == F.col("id"), "left")
-            .select("row_id", text_col, "spans").mapInArrow(cut, f"`{id_col}` {kind}, n_words bigint, n_removed bigint, kept_text string"))
+    return (docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text")).join(spans, F.col("row_id") == F.col("id"), "left")
+            .select("row_id", "text", "spans").mapInArrow(cut, f"`{id_col}` {kind}, n_words bigint, n_removed bigint, kept_text string"))
