@@ -97,12 +97,15 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                                                   pa.array(at, pa.int32())], ["id", "left", "right", "first"])
 
     rows = stored(texts.mapInArrow(groups, f"id {kind}, anchor bigint, passage bigint, first int, last int"), "anchors")
-    common = rows.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor")
+    # What is joined to many rows is stored first: Spark can then split a frequent anchor's share.
+    common = stored(rows.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1").select("anchor"), "common-anchors")
     rows = stored(rows.join(common, "anchor"), "shared-anchors")
     passages = rows.groupBy("anchor", "passage").agg(F.min("id").alias("first_id"))
-    differ = passages.groupBy("anchor").agg((F.count("*") > 1).alias("differ"))
-    judged = stored(rows.join(passages.join(differ, "anchor"), ["anchor", "passage"]).where("differ or id > first_id")
-                    .select("id", "first", "last", (F.col("id") > F.col("first_id")).alias("repeated")), "passages")
+    passages = stored(passages, "first-places")
+    differ = stored(passages.groupBy("anchor").agg((F.count("*") > 1).alias("differ")), "differing-anchors")
+    passages = stored(passages.join(differ, "anchor"), "passages-to-judge")
+    judged = stored(rows.join(passages, ["anchor", "passage"]).where("differ or id > first_id")
+                    .select("id", "first", "last", (F.col("id") > F.col("first_id")).alias("repeated")), "judged-passages")
     open_ = judged.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     # A left join, so that the texts are shuffled as for the final cut, and only once.
     single = (texts.join(open_.withColumnRenamed("id", "open_id"), F.col("id") == F.col("open_id"), "left").select("id", "text", "found")
