@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tablewright.runtime import materialize
+
 #: Short names that count only where all their words stand in a row.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -76,6 +78,7 @@ def scan_licenses(docs: DataFrame, min_coverage: float = 0.8, id_col: str = "doc
              .groupBy("text_hash", "text_length")
              .agg(F.collect_list(F.when(F.col("exact"), F.col("span"))).alias("phrases"),
                   F.collect_list(F.when(~F.col("exact"), F.col("span"))).alias("notices")))
+    found = materialize(found)  # so that Spark can split the rows of a text with many copies
     rows = docs.select(id_col, F.size(words(text_col)).alias("n_words"), *key)
     none = F.expr("cast(array() as array<struct<label:string,first:int,last:int,coverage:double>>)")
     return (rows.join(found, ["text_hash", "text_length"], "left")
