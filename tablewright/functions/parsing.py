@@ -46,11 +46,13 @@ def to_number(c: Column) -> Column:
 
 def parse_with(c: Column, layout: str) -> Column:
     """Timestamp of a cell under one layout; NULL unless the trimmed text has the
-    layout's shape and names a real date and time."""
+    layout's shape and names a real date and time. Read as UTC, so that the session's
+    time zone neither moves nor skips an hour."""
     shape = dict(DATE_LAYOUTS)[layout]
     t = F.trim(c)
     return F.when(F.regexp_like(t, F.lit(shape)),
-                  F.try_to_timestamp(t, F.lit(layout)).cast("timestamp_ntz"))
+                  F.timestamp_add("MICROSECOND", F.unix_micros(F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(layout + "X"))),
+                                  F.lit("1970-01-01").cast("timestamp_ntz")))
 
 
 def first_layout(c: Column) -> Column:

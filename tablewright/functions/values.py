@@ -72,9 +72,9 @@ def round_half_even(c: Column, digits: int) -> Column:
 
 
 def quality_score(missing_pct: Column, duplicate_pct: Column) -> Column:
-    """max(0, 100 - 0.5 missing% - 0.3 duplicate%), to one decimal, half to even."""
+    """max(0, 100 - 0.5 missing% - 0.3 duplicate%), to one decimal, half to even; NULL if either is."""
     raw = F.lit(100.0) - F.lit(0.5) * missing_pct - F.lit(0.3) * duplicate_pct
-    return round_half_even(F.greatest(raw, F.lit(0.0)), 1)
+    return F.when(raw.isNotNull(), round_half_even(F.greatest(raw, F.lit(0.0)), 1))
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -94,7 +94,8 @@ def display_text(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, T.BooleanType):
         return bool_text(c)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        # A cast writes wall-clock times as they are; date_format moves those that the session zone skips.
+        return F.substring(c.cast("string"), 1, 19)
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     if isinstance(dtype, FLOATING):

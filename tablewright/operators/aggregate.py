@@ -20,7 +20,6 @@ from tablewright.operators.quantiles import exact_quantiles, null_safe_join
 
 AGGREGATES = ("sum", "mean", "count", "none")
 CHART_TYPES = ("bar", "line", "scatter", "histogram", "box", "violin", "heatmap", "pie", "area")
-MAX_PIVOT_COLUMNS = 1000
 
 
 def group_aggregate(df: DataFrame, keys: Sequence[str], y: str | None, how: str) -> DataFrame:
@@ -74,36 +73,34 @@ def chart_table(df: DataFrame, x: str | None, y: str | None = None, aggregate: s
     """
     if x is not None and isinstance(df.schema[x].dataType, T.StringType):
         df = promote_timestamps(df, x)
+    if aggregate == "none" or (chart_type == "histogram" and y is None):
+        return df
     if y is None:
         nums = numeric_columns(df)
         y = nums[0] if nums else None
-    if aggregate == "none" or (chart_type == "histogram" and y is None):
-        return df
     keys = [k for k in dict.fromkeys(([x] if x else []) + list(group_by)) if k is not None]
     if aggregate == "count":
         return group_aggregate(df, keys, None, "count")
     if y is None:
         raise ValueError("a sum or mean needs a numeric column")
-    if not keys:
-        return global_aggregate(df, y)
     return group_aggregate(df, keys, y, aggregate)
 
 
-def pivot_mean(df: DataFrame, x: str, y: str, value: str, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def pivot_mean(df: DataFrame, x: str, y: str, value: str, columns: Sequence | None = None) -> DataFrame:
     """Mean of ``value`` for each (y, x) pair, one column per ``x`` value in code-point
     order; pairs without rows give 0. Rows missing x, y or value are dropped first.
 
-    The distinct ``x`` values become columns, so they are collected; more than
-    ``max_columns`` of them is refused (use the long form, ``group_aggregate``).
+    ``columns`` names the ``x`` values wanted. Without it all distinct ones are read
+    first, as they become column names; values that differ only in case are apart.
     """
     v = value_of(df, value)
     base = df.select(q(x).alias("__x"), q(y).alias(y), v.alias("__v")).dropna()
-    xs = [r[0] for r in base.select("__x").distinct().limit(max_columns + 1).collect()]
-    if len(xs) > max_columns:
-        raise ValueError(f"{x} has more than {max_columns} values; use the long form")
-    xs = sorted(xs)
-    wide = base.groupBy(q(y)).pivot("__x", xs).agg(F.avg("__v"))
-    return wide.fillna(0.0, subset=[str(c) for c in xs])
+    xs = sorted(r[0] for r in base.select("__x").distinct().collect()) if columns is None else list(columns)
+    if not xs:
+        return base.select(q(y)).distinct()
+    place = F.array_position(F.array(*map(F.lit, xs)), F.col("__x"))
+    wide = base.select(q(y).alias("__y"), place.alias("__place"), "__v").groupBy("__y").pivot("__place", list(range(1, len(xs) + 1))).agg(F.avg("__v"))
+    return wide.fillna(0.0, subset=wide.columns[1:]).toDF(y, *map(str, xs))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -97,10 +97,7 @@ def fill_forward(df: DataFrame, columns: Sequence[str], partition_by: Sequence[s
     """NULLs take the nearest earlier present value in each partition; leading NULLs stay."""
     w = Window.partitionBy(*[q(p) for p in partition_by]).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df
-    for c in columns:
-        out = out.withColumn(c, F.last(value_of(df, c), ignorenulls=True).over(w))
-    return out
+    return df.withColumns({c: F.last(value_of(df, c), ignorenulls=True).over(w) for c in columns})
 
 
 def fill_backward(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
@@ -108,7 +105,4 @@ def fill_backward(df: DataFrame, columns: Sequence[str], partition_by: Sequence[
     """NULLs take the nearest later present value in each partition; trailing NULLs stay."""
     w = Window.partitionBy(*[q(p) for p in partition_by]).orderBy(*order_by) \
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    out = df
-    for c in columns:
-        out = out.withColumn(c, F.first(value_of(df, c), ignorenulls=True).over(w))
-    return out
+    return df.withColumns({c: F.first(value_of(df, c), ignorenulls=True).over(w) for c in columns})

@@ -3,7 +3,8 @@
 The key appears once. A right-hand name that clashes with a name already in the
 result gets ``_dup`` (then ``_dup_1``, ``_dup_2``, ... as names are made unique).
 Spark chooses the join strategy: a small side under the broadcast threshold is
-broadcast, large sides shuffle on the key, and adaptive execution splits skewed keys.
+broadcast, large sides shuffle on the key, and adaptive execution splits skewed keys. For
+that, rows that only the right side has are found by a join of their own.
 """
 
 from __future__ import annotations
@@ -54,7 +55,14 @@ def merge(left: DataFrame, right: DataFrame, key: str, how: str = "outer") -> Da
         renames.append((c, name))
     l2 = left.select(*[q(c).alias(f"__l{i}") for i, c in enumerate(left.columns)], lk.alias("__lk"))
     r2 = right.select(*[q(c).alias(f"__r{i}") for i, (c, _) in enumerate(renames)], rk.alias("__rk"))
-    joined = l2.join(r2, F.col("__lk").eqNullSafe(F.col("__rk")), join_type)
+    same = F.col("__lk").eqNullSafe(F.col("__rk"))
+    if join_type in ("right", "full"):
+        # Spark can broadcast the right side of a left or inner join, or split a frequent key on
+        # the left. It can do neither for an outer right side, so unmatched rows come separately.
+        matched = l2.join(r2, same, "inner" if join_type == "right" else "left")
+        joined = matched.unionByName(r2.join(l2.select("__lk").distinct(), same, "left_anti"), allowMissingColumns=True)
+    else:
+        joined = l2.join(r2, same, join_type)
     if join_type == "right":
         key_col = F.col("__rk")
     elif join_type == "full":

@@ -185,6 +185,15 @@ def category_samples(df: DataFrame, order_by: Sequence[str], columns: Sequence[s
     return distinct.join(samples, "column_name")
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """Rows per distinct present value of every text column: column_name, value, count."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not text:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, count bigint")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).alias("value")) for c in text]))
+    return df.select(cells).where("value is not null").groupBy("column_name", "value").count()
+
+
 def describe_all(df: DataFrame) -> DataFrame:
     """Long-form descriptive statistics of every column.
 
@@ -215,12 +224,13 @@ def describe_all(df: DataFrame) -> DataFrame:
                                               F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
                                               F.max("v").alias("max"))
         qs = exact_quantiles(present, ["column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
-        st = mom.join(qs, "column_name", "left")
+        listed = spark.createDataFrame([(c,) for c in mv], "column_name string")  # an empty table has no groups
+        st = listed.join(mom, "column_name", "left").join(qs, "column_name", "left")
         stats = ["mean", "std", "min", "25%", "50%", "75%", "max"]
         src = {"mean": "mean", "std": "std", "min": "min", "25%": "p25", "50%": "p50", "75%": "p75", "max": "max"}
         tim_list = F.array(*[F.lit(c) for c in tim]) if tim else F.array().cast("array<string>")
         is_time = F.array_contains(tim_list, F.col("column_name"))
-        entries = [F.struct(F.lit("count").alias("stat"), F.col("count").cast("double").alias("num"),
+        entries = [F.struct(F.lit("count").alias("stat"), F.coalesce("count", F.lit(0)).cast("double").alias("num"),
                             F.lit(None).cast("double").alias("tm"))]
         for s in stats:
             entries.append(F.struct(F.lit(s).alias("stat"),
@@ -274,4 +284,4 @@ def _ntz_micros(df: DataFrame, c: str):
 
 __all__ = ["kpi_summary", "missing_summary", "column_completeness", "duplicate_summary", "quality_figures",
            "quality_score", "type_distribution", "numeric_profile", "categorical_profile", "category_samples",
-           "describe_all", "null_safe_join"]
+           "value_counts", "describe_all", "null_safe_join"]

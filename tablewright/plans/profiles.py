@@ -108,6 +108,15 @@ FROM (SELECT {c} AS v, COUNT(*) AS n FROM shop_txn WHERE {c} IS NOT NULL GROUP B
                                                for c in SHOP_TEXT)
 
 
+def text_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per distinct value of every text column, as the bars of a histogram."""
+    return profile.value_counts(_shop(spark, data_dir))
+
+
+TEXT_HISTOGRAM_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, COUNT(*) AS count FROM shop_txn WHERE {c} IS NOT NULL GROUP BY {c}" for c in SHOP_TEXT)
+
+
 def category_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct count and first five distinct values per text column, in load order."""
     return profile.category_samples(_shop(spark, data_dir), ["loaded_at", "record_id"], SHOP_TEXT)

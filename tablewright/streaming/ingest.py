@@ -42,7 +42,7 @@ def distinct_appender(target: str, time_column: str | None,
         cols = batch.columns
         rows = without_nans(batch).dropDuplicates()
         if path_exists(spark, target):
-            old = spark.read.parquet(target).where(F.col(BATCH) < F.lit(batch_id)).select(*[q(c) for c in cols])
+            old = _table(spark, target, batch.schema).where(F.col(BATCH) < F.lit(batch_id)).select(*[q(c) for c in cols])
             if time_column is not None:
                 bounds = rows.agg(F.min(q(time_column)).alias("lo"), F.max(q(time_column)).alias("hi")).collect()[0]
                 if bounds["lo"] is not None:
@@ -51,10 +51,16 @@ def distinct_appender(target: str, time_column: str | None,
         new = rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
         replace_partitions(new, target, [BATCH])
         if on_batch is not None:
-            on_batch(batch, spark.read.parquet(target).where(F.col(BATCH) == batch_id), batch_id)
+            written = _table(spark, target, batch.schema) if path_exists(spark, target) else new.limit(0)
+            on_batch(batch, written.where(F.col(BATCH) == batch_id), batch_id)
     return write
 
 
+def _table(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The table at ``target``; its schema is given because it may hold no file yet."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(target)
+
+
 def run_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: T.StructType, checkpoint: str,
                sink: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``source_dir`` matching ``file_glob``, then stop.
@@ -75,7 +81,9 @@ def ingest_distinct(spark: SparkSession, source_dir: str, file_glob: str, schema
     """Stream the files into an append-only table of distinct rows; return the table."""
     run_stream(spark, source_dir, file_glob, schema, checkpoint, distinct_appender(target, time_column),
                max_files_per_trigger)
-    return spark.read.parquet(target).select(*[f.name for f in schema.fields])
+    if not path_exists(spark, target):  # no row has arrived yet
+        return spark.createDataFrame([], schema)
+    return _table(spark, target, schema).select(*[q(f.name) for f in schema.fields])
 
 
 def batch_figures(schema: T.StructType, figures_path: str):
