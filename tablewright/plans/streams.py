@@ -45,7 +45,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream_quality_monitor")
     sink = distinct_appender(f"{run}/distinct", "loaded_at", batch_figures(schema, f"{run}/figures"))
     run_stream(spark, data_dir, "shop_txn.parquet", schema, f"{run}/checkpoint", sink)
-    return quality_from_figures(spark.read.parquet(f"{run}/figures"), spark.read.parquet(f"{run}/distinct"),
+    return quality_from_figures(spark.read.parquet(f"{run}/figures"), spark.read.schema(schema).parquet(f"{run}/distinct"),
                                 len(schema.fields))
 
 
