@@ -46,7 +46,8 @@ def train_severity_model(docs: DataFrame, labels: DataFrame, rows: int = 8000, m
                          id_col: str = "doc_id", text_col: str = "text") -> SeverityModel:
     """Fit to at most ``rows`` documents whose id and 0/1 ``label`` are in ``labels``.
 
-    The features are those that toxic texts hold most often compared with the others. Toxic
+    The features are those that toxic texts hold most often compared with the others; fewer than
+    three toxic texts prove nothing. Toxic
     texts are graded by how many of them they hold, in equal parts. Without toxic examples
     every text has severity 0.
     """

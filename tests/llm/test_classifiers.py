@@ -71,8 +71,8 @@ def test_odd_rows(spark):
     assert language.identify_languages(empty_documents(spark), model).count() == 0
 
     # Made-up insults and labels.
-    docs = documents(spark, ["you grobnik fool", "such a grobnik", "fine words", "more fine words", None, ""])
-    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, None)], "doc_id bigint, label int")
+    docs = documents(spark, ["you grobnik fool", "such a grobnik", "fine words", "more fine words", None, "", "no, grobnik", *["plain words"] * 9])
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, None), (6, 1), *((n, 0) for n in range(7, 16))], "doc_id bigint, label int")
     severity = toxicity.train_severity_model(docs, labels)
     got = {r.doc_id: r.expected_severity for r in toxicity.score_toxicity(docs, severity).collect()}
     assert min(got[0], got[1]) > 0.5 > max(got[2], got[3], got[4], got[5])
