@@ -8,6 +8,7 @@ meet in one of the tables. Within a bucket all cosines are computed in double pr
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,17 +58,23 @@ def similar_vectors(vectors: DataFrame, min_cosine: float = 0.9, recall: float =
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")))
 
 
+@lru_cache(maxsize=4)
+def hashing(size: int, projections: int, tables: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Axes and shifts, in steps, of all tables, and factors that mix a table's steps into one key."""
+    random, n = np.random.default_rng([seed, size]), tables * projections
+    return (random.standard_normal((size, n)) / WIDTH, random.uniform(0, 1, n),
+            random.integers(1 << 35, 1 << 36, projections).astype(float))
+
+
 def _links(distinct: DataFrame, min_cosine: float, projections: int, tables: int, seed: int) -> DataFrame:
     """``id``, the copies it is linked to, and a linked vector that stands for its group, from each comparison."""
-    def steps(unit):
-        random = np.random.default_rng([seed, unit.shape[1]])
-        axes, shift = random.standard_normal((unit.shape[1], tables * projections)), random.uniform(0, WIDTH, tables * projections)
-        cut = np.floor((unit @ axes + shift) / WIDTH).astype(np.int64).astype(np.uint64).reshape(len(unit), tables, projections)
-        keys = np.broadcast_to(np.arange(tables, dtype=np.uint64) + np.uint64(unit.shape[1] << 20), cut.shape[:2]).copy()
-        for n in range(projections):
-            keys = (keys ^ cut[:, :, n]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(29)
-        return keys.view(np.int64)
+    def steps(unit, first=tables):
+        """Keys of the vectors' buckets in the first tables."""
+        axes, shift, mix = hashing(unit.shape[1], projections, tables, seed)
+        cut = unit @ axes[:, :first * projections]
+        cut += shift[:first * projections]
+        keys = np.floor(cut, out=cut).reshape(len(unit), first, projections) @ mix  # whole numbers below 2 ** 44
+        return keys.astype(np.int64) + (unit.shape[1] << 44)
 
     def units(column):
         """Normalised vectors by size: the rows and a matrix."""
@@ -85,6 +92,26 @@ def _links(distinct: DataFrame, min_cosine: float, projections: int, tables: int
                     keys = steps(unit[at:at + 2000])
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows[at:at + 2000])), pa.array(list(keys), pa.list_(pa.int64()))], ["id", "keys"])
 
+    def keys_of(cells, first):
+        """The keys of each cell's vectors in the first tables, many cells hashed at a time."""
+        at = 0
+        while at < len(cells):
+            end, n = at + 1, len(cells[at])
+            while end < len(cells) and n + len(cells[end]) <= 2000 and cells[end].shape[1] == cells[at].shape[1]:
+                n, end = n + len(cells[end]), end + 1
+            yield from np.split(steps(np.vstack(cells[at:end]), first), np.cumsum([len(c) for c in cells[at:end - 1]]))
+            at = end
+
+    def first_meetings(linked, before):
+        """Without the pairs that met in an earlier table, so that each counts once."""
+        a, b = np.nonzero(linked)
+        if len(a) * before.shape[1] <= 1 << 16:
+            linked[a, b] = (before[a] != before[b]).all(1)
+        else:
+            for keys in before.T:
+                linked &= keys[:, None] != keys[None, :]
+        return linked
+
     def compared(batches):
         kept = None
         for batch in batches:
@@ -103,7 +130,7 @@ def _links(distinct: DataFrame, min_cosine: float, projections: int, tables: int
             return
         ids, copies, part, row, col, place = (table[c].to_numpy() for c in ("id", "copies", "part", "row", "col", "table"))
         unit = np.vstack([m for _, m in units(table["v"].combine_chunks())]) if len(set(table["v"].combine_chunks().value_lengths().to_pylist())) == 1 else None
-        out = []
+        found, out = [], []
         for a, b in zip(ends, ends[1:]):
             if unit is None:
                 sized = list(units(table["v"].slice(a, b - a).combine_chunks()))
@@ -117,18 +144,19 @@ def _links(distinct: DataFrame, min_cosine: float, projections: int, tables: int
             if row[a] != col[a]:
                 linked &= part[a:b, None] != part[None, a:b]
             some = np.flatnonzero(linked.any(1))
-            if not len(some):
+            if len(some):
+                found.append((a + some, v[some], linked[np.ix_(some, some)]))
+        for (at, _, linked), keys in zip(found, keys_of([v for _, v, _ in found], int(place.max()))):
+            linked = first_meetings(linked, keys[:, :place[at[0]]])
+            if not linked.any():
                 continue
-            linked, keys = linked[np.ix_(some, some)], steps(v[some])[:, :place[a]]
-            for n in range(place[a]):  # a pair counts in the first table where it meets
-                linked &= keys[:, None, n] != keys[None, :, n]
-            group, before = np.arange(len(some)), None
+            group, before = np.arange(len(at)), None
             while not np.array_equal(group, before):
                 before = group
-                group = np.minimum(group, np.where(linked, group[None, :], len(some)).min(1))
-            n_links = linked @ copies[a:b][some]
+                group = np.minimum(group, np.where(linked, group[None, :], len(at)).min(1))
+            n_links = linked @ copies[at]
             has = n_links > 0
-            out.append((ids[a:b][some][has], ids[a:b][some][group][has], n_links[has]))
+            out.append((ids[at][has], ids[at][group][has], n_links[has]))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["id", "group", "links"])
 
