@@ -1,12 +1,8 @@
 """Exact order statistics that never gather a whole group into one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which fails when one group holds a third of a very large
-table. Here an approximate sketch (``percentile_approx``, rank error at most
-``n / accuracy``) first brackets each wanted rank by two values. A second pass
-counts the values below the bracket and ranks only the values inside it, so the
-sort that decides the exact value sees a slice of about ``2 * margin * n / accuracy``
-rows. Groups of at most ``small_group`` values are ranked whole.
+Equal values are counted first, so repeats cost nothing more. The different values of a group
+are then cut into parts of about equal size, and the parts' counts tell which part holds a wanted
+rank. Only that part is sorted. Where the cuts lie changes the work, never the result.
 
 Quantiles interpolate linearly at position ``p * (n - 1)`` of the sorted values,
 the rule of numpy, pandas and DuckDB's ``quantile_cont``.
@@ -16,15 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import q
 
-ACCURACY = 20000
-MARGIN = 5
-SMALL_GROUP = 50000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; the key columns are kept once, from the left."""
@@ -41,8 +33,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str] | None = None, accuracy: int = ACCURACY,
-                    small_group: int = SMALL_GROUP) -> DataFrame:
+                    names: Sequence[str] | None = None) -> DataFrame:
     """Per group of ``keys``: ``n`` (present values) and one column per probability.
 
     ``df`` must have the key columns and a numeric ``value`` column; NULL values
@@ -50,61 +41,29 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    base = df.select(*[q(k) for k in keys], q(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-
-    margin = MARGIN / accuracy
-    bracket = []
-    for p in probs:
-        bracket += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = base.groupBy(*[q(k) for k in keys]).agg(
-        F.count("__v").alias("__n"),
-        F.min("__v").alias("__min"),
-        F.max("__v").alias("__max"),
-        F.percentile_approx("__v", F.array(*[F.lit(b) for b in bracket]), accuracy).alias("__br"),
-    )
-    small = F.col("__n") <= F.lit(small_group)
-    bounds = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("__n") - 1).cast("double")
-        lo = F.when(small, F.col("__min")).otherwise(F.col("__br")[2 * i])
-        hi = F.when(small, F.col("__max")).otherwise(F.col("__br")[2 * i + 1])
-        bounds += [lo.alias(f"__lo{i}"), hi.alias(f"__hi{i}"),
-                   F.floor(pos).cast("long").alias(f"__r{i}"),
-                   (pos - F.floor(pos)).alias(f"__f{i}")]
-    stats = stats.select(*[q(k) for k in keys], "__n", *bounds)
-
-    tagged = null_safe_join(base, stats, keys)
-    below = tagged.groupBy(*[q(k) for k in keys]).agg(
-        *[F.count_if(F.col("__v") < F.col(f"__lo{i}")).alias(f"__b{i}") for i in range(len(probs))])
-
-    slices = tagged.select(
-        *[q(k) for k in keys],
-        F.explode(F.array(*[
-            F.when((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}")),
-                   F.struct(F.lit(i).alias("i"), F.col("__v").alias("v")))
-            for i in range(len(probs))])).alias("__s"),
-    ).where(F.col("__s").isNotNull()).select(*[q(k) for k in keys], "__s.i", "__s.v")
-
-    w = Window.partitionBy(*[q(k) for k in keys], "i").orderBy("v")
-    ranked = slices.withColumn("__rn", F.row_number().over(w) - 1)
-    ranked = null_safe_join(ranked, below, keys)
-    ranked = null_safe_join(ranked, stats.select(*[q(k) for k in keys], "__n",
-                                                 *[f"__r{i}" for i in range(len(probs))]), keys)
-    rank_of = F.element_at(F.array(*[F.col(f"__b{i}") for i in range(len(probs))]), F.col("i") + 1) + F.col("__rn")
-    target = F.element_at(F.array(*[F.col(f"__r{i}") for i in range(len(probs))]), F.col("i") + 1)
-    picked = (ranked.withColumn("__rank", rank_of).withColumn("__t", target)
-              .where((F.col("__rank") == F.col("__t")) | (F.col("__rank") == F.col("__t") + 1))
-              .groupBy(*[q(k) for k in keys], "i")
-              .agg(F.max(F.when(F.col("__rank") == F.col("__t"), F.col("v"))).alias("__v1"),
-                   F.max(F.when(F.col("__rank") == F.col("__t") + 1, F.col("v"))).alias("__v2")))
-    wide = picked.groupBy(*[q(k) for k in keys]).agg(
-        *[F.max(F.when(F.col("i") == i, F.struct("__v1", "__v2"))).alias(f"__p{i}") for i in range(len(probs))])
-    out = null_safe_join(stats.select(*[q(k) for k in keys], "__n", *[f"__f{i}" for i in range(len(probs))]),
-                         wide, keys)
-    cols: list[Column] = [q(k) for k in keys] + [F.col("__n").alias("n")]
-    for i, name in enumerate(names):
-        v1 = F.col(f"__p{i}.__v1")
-        v2 = F.coalesce(F.col(f"__p{i}.__v2"), v1)
-        frac = F.col(f"__f{i}")
-        cols.append(F.when(frac == 0, v1).otherwise(v1 + (v2 - v1) * frac).alias(name))
-    return out.select(*cols)
+    by = [q(k) for k in keys]
+    parts = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    counts = (df.select(*by, q(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+              .groupBy(*by, "__v").agg(F.count("*").alias("__c")))
+    groups = counts.groupBy(*by).agg(
+        F.sum("__c").alias("__n"), F.percentile_approx("__v", [n / parts for n in range(1, parts)]).alias("__cuts"))
+    dealt = null_safe_join(counts, groups, keys).select(
+        *by, "__v", "__c", "__n", F.size(F.filter("__cuts", lambda cut: cut < F.col("__v"))).alias("__part"))
+
+    positions = [F.lit(float(p)) * (F.col("__n") - 1) for p in probs]
+    ranks = [F.floor(p) + above for p in positions for above in (0, 1)]
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    holding = (dealt.groupBy(*by, "__n", "__part").agg(F.sum("__c").alias("__size"))
+               .withColumn("__before", F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+               .where(F.exists(F.array(*ranks), lambda r: (r >= F.col("__before")) & (r < F.col("__before") + F.col("__size"))))
+               .select(*by, "__part", "__before"))
+    upward = Window.partitionBy(*by, "__part").orderBy("__v")
+    ranked = null_safe_join(dealt, holding, [*keys, "__part"]).withColumn("__end", F.col("__before") + F.sum("__c").over(upward))
+    at = [F.max(F.when((r < F.col("__end")) & (r >= F.col("__end") - F.col("__c")), F.col("__v"))).alias(f"__r{i}")
+          for i, r in enumerate(ranks)]
+    found = ranked.groupBy(*by, "__n").agg(*at)
+    between = []
+    for i, (position, name) in enumerate(zip(positions, names)):
+        low, high, share = F.col(f"__r{2 * i}"), F.col(f"__r{2 * i + 1}"), position - F.floor(position)
+        between.append(F.when(share == 0, low).otherwise(low + (high - low) * share).alias(name))
+    return found.select(*by, F.col("__n").alias("n"), *between)
