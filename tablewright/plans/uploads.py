@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from tablewright.functions.names import clean_name, unique_names
 from tablewright.functions.parsing import TIME_WORDS, first_layout, parse_by_layout, to_number
 from tablewright.functions.values import percent, quality_score as score_of
-from tablewright.runtime import materialize, read_table
+from tablewright.operators.sessions import session_tables, write_session_tables
+from tablewright.runtime import materialize, read_table, scratch_path
 from tablewright.sources.uploads import UploadScan, scan_uploads
 
 
@@ -158,12 +159,16 @@ def file_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload session: the quality figures of its CSV files merged on their common column.
 
-    The merged table is never built wide. A full outer join chain on one key
+    The figures don't need the merged table. A full outer join chain on one key
     gives, for every key value k, the product over files of max(rows with k, 1)
     rows; its missing and distinct rows follow from per-(file, k) figures, so
-    each session's figures are a few grouped aggregates over the cells."""
+    each session's figures are a few grouped aggregates over the cells. The tables
+    themselves are written as CSV, beside a manifest of the files and their errors."""
     files = read_table(spark, data_dir, "upload_files").select("file_id", "session_id")
     s = scan_once(spark, data_dir)
+    folder = scratch_path(spark, "sessions")
+    write_session_tables(materialize(session_tables(files, s)), f"{folder}/tables")
+    s.manifest.write.parquet(f"{folder}/manifest")
     good = s.manifest.where((F.col("kind") == "csv") & F.col("error").isNull()) \
         .select("file_id", "rows", "columns").join(files, "file_id")
     per_session = good.groupBy("session_id").agg(F.count(F.lit(1)).alias("files_read"),
@@ -231,3 +236,10 @@ def clean_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     mp = percent(F.col("missing_cells"), F.col("rows") * F.col("columns"))
     dp = percent(F.col("duplicate_rows"), F.col("rows"))
     return res.withColumn("quality_score", score_of(mp, dp))
+
+
+def clean_upload_sessions_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged, cleaned table of every upload session, written as CSV: its lines, as cells."""
+    tables = materialize(session_tables(read_table(spark, data_dir, "upload_files"), scan_once(spark, data_dir)))
+    write_session_tables(tables, scratch_path(spark, "session-tables"))
+    return tables
