@@ -4,14 +4,16 @@ Patterns find addresses and numbers. What remains can still tell whom they belon
 surname next to a phone number, say. How much a word tells is measured over the corpus. Its
 pointwise mutual information with a number or address, as a share of the information in that
 entity, is 1 for a word that stands nowhere else and near 0 for one that stands everywhere.
-Words above the thresholds are generalised or removed along with the data itself. All of it
-runs as column expressions, joins and aggregates.
+Words above the thresholds are generalised or removed along with the data itself, wherever they
+stand in a text that holds the entity. All of it runs as column expressions, joins and aggregates.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tablewright.runtime import materialize
+
 #: What each kind looks like. The guards before a match and the possessive repeats (++) keep
 #: long runs of letters or digits from being read again from each of their characters.
 PATTERNS = {
@@ -21,11 +23,12 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
-#: Characters beside an entity in which a revealing word is looked for.
+#: Characters on each side of an entity in which revealing words are looked for.
 CONTEXT = 40
 
-#: Words as the corpus statistics count them.
-NOT_A_WORD = r"[^\p{L}\p{N}]+"
+#: What words consist of; marks belong to the letters before them.
+IN_WORD = r"\p{L}\p{M}\p{N}"
+NOT_A_WORD = f"[^{IN_WORD}]+"
 
 
 def _luhn(digits: Column) -> Column:
@@ -46,7 +49,7 @@ def _valid(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
-def _spans(text: Column, found: Column, kind: str) -> Column:
+def _spans(between: Column, found: Column, kind: str) -> Column:
     """Places of all matches in characters, from the lengths of the matches and of what lies between."""
     def step(state, n):
         start = state["at"] + F.length(F.get(between, n))
@@ -54,7 +57,6 @@ def _spans(text: Column, found: Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(
             F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), F.get(found, n).alias("value")))).alias("spans"))
 
-    between = F.split(text, PATTERNS[kind], -1)
     none = F.expr("struct(0 as at, cast(array() as array<struct<start:int,end:int,kind:string,value:string>>) as spans)")
     spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), none, step, lambda state: state["spans"])
     return F.when(F.size(found) > 0, F.filter(spans, lambda s: _valid(kind, s["value"]))).otherwise(none["spans"])
@@ -72,53 +74,52 @@ def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = {k: F.when(F.contains("text_", F.lit(sign[k])), v).otherwise(F.array().cast("array<string>")) if k in sign else v
              for k, v in found.items()}
     rows = rows.select("*", F.inline(F.array(F.struct(*(v.alias(f"found_{k}") for k, v in found.items())))))
-    spans = [_spans(F.col("text_"), F.col(f"found_{k}"), k).alias(k) for k in PATTERNS]
+    spans = [_spans(F.split("text_", PATTERNS[k], -1), F.col(f"found_{k}"), k).alias(k) for k in PATTERNS]
     return rows.select("row_", "text_", F.inline(F.array(F.struct(*spans))))
 
 
+def _words_beside(span: Column) -> Column:
+    """The words that lie whole within ``CONTEXT`` characters before or after a span, in lower case."""
+    size = CONTEXT + 1  # one more character shows whether the outermost word is whole
+    start, end = span["start"], span["end"]
+    before = F.lpad(F.substring("text_", F.greatest(start - size, F.lit(0)) + 1, F.least(start, F.lit(size))), size, " ")
+    after = F.rpad(F.substring("text_", end + 1, F.lit(size)), size, " ")
+    whole = F.concat(F.regexp_replace(before, f"^[{IN_WORD}]+", ""), F.lit(" "), F.regexp_replace(after, f"[{IN_WORD}]+$", ""))
+    return F.array_distinct(F.split(F.lower(whole), NOT_A_WORD))
+
+
 def revealing_words(docs: DataFrame, generalise_at: float = 0.7, remove_at: float = 0.95, min_texts: int = 2,
                     text_col: str = "text") -> DataFrame:
-    """Words beside personal data that disclose it, by text.
+    """Words near personal data that disclose it, by text.
 
     A word's disclosure of an entity is log(N n(w,e) / (n(w) n(e))) / log(N / n(e)), with n
-    counting documents among all N. A word must stand beside the entity in ``min_texts``
-    different texts, so that one chance meeting proves nothing. Returns ``text_hash``,
-    ``text_length`` and ``terms``: spans whose ``kind`` is "term" and whose ``value`` is what to
-    write instead ("<term>", or nothing from ``remove_at`` on).
+    counting documents among all N. Every word with a letter within ``CONTEXT`` characters of the
+    entity is weighed. It must stand there in ``min_texts`` different texts, so that one chance
+    meeting proves nothing. Returns ``text_hash``, ``text_length``, ``telling`` (all such words
+    of the text's entities, in lower case) and ``removed`` (those from ``remove_at`` on).
     """
-    rows = with_personal_data(docs, text_col)
     all_spans = F.concat(*PATTERNS)
-    beside = rows.where(F.size(all_spans) > 0).select(
-        *text_key("text_"), F.explode(F.transform(all_spans, lambda s: F.struct(
-            F.concat_ws(":", s["kind"], s["value"]).alias("entity"), s["start"].alias("start"), s["end"].alias("end"),
-            F.lpad(F.substring("text_", F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT))), CONTEXT, " ").alias("before"),
-            F.rpad(F.substring("text_", s["end"] + 1, F.lit(CONTEXT)), CONTEXT, " ").alias("after")))).alias("s"))
-    beside = beside.select("text_hash", "text_length", "s.*")
-    ahead = F.regexp_extract("before", r"[^\p{L}\p{N}](\p{L}{3,})[^\p{L}\p{N}]*$", 1)
-    behind = F.regexp_extract("after", r"^[^\p{L}\p{N}]*(\p{L}{3,})[^\p{L}\p{N}]", 1)
-    end = F.col("start") - F.length(F.regexp_extract("before", r"[^\p{L}\p{N}]*$", 0))
-    start = F.col("end") + F.length(F.regexp_extract("after", r"^[^\p{L}\p{N}]*", 0))
-    words = beside.select("text_hash", "text_length", "entity", F.inline(F.array(
-        F.struct(F.lower(ahead).alias("word"), (end - F.length(ahead)).alias("start"), end.alias("end")),
-        F.struct(F.lower(behind).alias("word"), start.alias("start"), (start + F.length(behind)).alias("end"))))).where("word <> ''")
+    beside = F.transform(all_spans, lambda s: F.struct(F.concat_ws(":", s["kind"], s["value"]).alias("entity"), _words_beside(s).alias("words")))
+    texts = materialize(with_personal_data(docs, text_col).where(F.size(all_spans) > 0).select(*text_key("text_"), beside.alias("beside"))
+                        .groupBy("text_hash", "text_length").agg(F.count("*").alias("copies"), F.any_value("beside").alias("beside")))
+    words = (texts.select("text_hash", "text_length", "copies", F.inline("beside"))
+             .select("text_hash", "text_length", "copies", "entity", F.explode("words").alias("word"))
+             .where(F.col("word").rlike(r"\p{L}")).distinct())
 
     text = F.lower(F.coalesce(F.col(text_col), F.lit("")))
-    counts = (docs.select(F.explode(F.array_distinct(F.split(text, NOT_A_WORD))).alias("word")).where(F.length("word") >= 3)
-              .groupBy("word").agg(F.count("*").alias("n_word")))
-    entity = rows.select(F.explode(F.array_distinct(F.transform(all_spans, lambda s: F.concat_ws(":", s["kind"], s["value"])))).alias("entity"))
-    entity = entity.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    copies = rows.where(F.size(all_spans) > 0).groupBy(*text_key("text_")).agg(F.count("*").alias("copies"))
-    pairs = (words.select("text_hash", "text_length", "entity", "word").distinct().join(copies, ["text_hash", "text_length"])
-             .groupBy("entity", "word").agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= min_texts))
+    counts = docs.select(F.explode(F.array_distinct(F.split(text, NOT_A_WORD))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    entity = (texts.select("copies", F.explode(F.array_distinct("beside.entity")).alias("entity"))
+              .groupBy("entity").agg(F.sum("copies").alias("n_entity")))
+    pairs = (words.groupBy("entity", "word").agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
+             .where(F.col("texts") >= min_texts))
     total = docs.agg(F.count("*").alias("n"))
     shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_word") * F.col("n_entity")))
     known = F.log(F.col("n") / F.col("n_entity"))
     telling = (pairs.join(counts, "word").join(entity, "entity").crossJoin(F.broadcast(total))
                .select("entity", "word", F.when(known > 0, shared / known).otherwise(0.0).alias("disclosure"))
                .where(F.col("disclosure") >= generalise_at))
-    term = F.struct("start", "end", F.lit("term").alias("kind"), F.when(F.col("disclosure") >= remove_at, "").otherwise("<term>").alias("value"))
     return (words.join(telling, ["entity", "word"]).groupBy("text_hash", "text_length")
-            .agg(F.array_sort(F.collect_set(term)).alias("terms")))
+            .agg(F.collect_set("word").alias("telling"), F.collect_set(F.when(F.col("disclosure") >= remove_at, F.col("word"))).alias("removed")))
 
 
 def text_key(text: str) -> tuple[Column, Column]:
@@ -128,13 +129,21 @@ def text_key(text: str) -> tuple[Column, Column]:
 def find_personal_data(docs: DataFrame, text_col: str = "text", **thresholds) -> DataFrame:
     """``row_``, ``text_``, one array of spans per kind in ``PATTERNS``, and ``terms``.
 
-    One row per input row; repeated rows and repeated texts are all covered, and a null text is
-    empty. ``thresholds`` are those of ``revealing_words``, whose spans are in ``terms``.
+    ``terms`` are the spans of every occurrence of the text's ``revealing_words``, which takes
+    ``thresholds``. Their ``kind`` is "term", and their ``value`` is what to write instead
+    ("<term>" or nothing). One row per input row; repeated rows and repeated texts are all
+    covered, and a null text is empty.
     """
-    terms = revealing_words(docs, text_col=text_col, **thresholds)
-    rows = with_personal_data(docs, text_col).select("*", *text_key("text_"))
-    return (rows.join(terms, ["text_hash", "text_length"], "left")
-            .select("row_", "text_", *PATTERNS, F.coalesce("terms", F.filter("email", lambda _: F.lit(False))).alias("terms")))
+    words = revealing_words(docs, text_col=text_col, **thresholds)
+    rows = with_personal_data(docs, text_col).select("*", *text_key("text_")).join(words, ["text_hash", "text_length"], "left")
+    # Addresses are matched too, and left out below, so that no word is found inside one.
+    pattern = F.concat(F.lit(f"{PATTERNS['email']}|(?iu:(?<![{IN_WORD}])(?:"), F.array_join("telling", "|"), F.lit(f")(?![{IN_WORD}]))"))
+    rows = rows.select("*", F.inline(F.array(F.struct(
+        F.regexp_extract_all("text_", pattern, F.lit(0)).alias("found_"), F.split("text_", pattern, -1).alias("between_")))))
+    terms = F.filter(_spans(F.col("between_"), F.col("found_"), "term"), lambda s: ~F.contains(s["value"], F.lit("@")))
+    instead = lambda s: F.when(F.array_contains("removed", F.lower(s["value"])), "").otherwise("<term>")
+    return rows.select("row_", "text_", *PATTERNS, F.transform(terms, lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), instead(s).alias("value"))).alias("terms"))
 
 
 def sanitise(docs: DataFrame, text_col: str = "text", **thresholds) -> DataFrame:

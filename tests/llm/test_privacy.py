@@ -53,10 +53,20 @@ def test_words_that_disclose_go_and_common_ones_stay(spark):
     known = [f"Filler {n} text. Ask Zyxwv (z@example.com) about the plan{n}." for n in range(3)]
     common = [f"Call the office {n}" for n in range(40)] + ["Write to the +1 555 010 9999 the end", "Or the +1 555 010 9999 the start"]
     clean = {r.doc_id: r.text for r in privacy.sanitise(documents(spark, known + common)).collect()}
-    assert clean[0] == "Filler 0 text. Ask  (<email>)  the plan0."
+    assert clean[0] == " 0 .   (<email>)  the plan0."
     assert clean[43] == "Write to the <phone> the end" and clean[5] == common[2]
 
 
+def test_every_telling_word_near_an_address_goes_from_the_whole_text(spark):
+    # Made-up people and addresses.
+    plain = [f"Contact me at noon, or write a note on day {n}. Later we spoke." for n in range(60)]
+    known = [f"Contact Jane Zyxwv at zyxwv@example.com on day {n}. {'Later we spoke. ' * 5}ZYXWV and Jane spoke." for n in range(2)]
+    other = ["Later Jane Zyxwv spoke."]
+    clean = {r.doc_id: r.text for r in privacy.sanitise(documents(spark, plain + known + other), remove_at=2).collect()}
+    assert clean[60] == f"Contact <term> <term> at <email> on day 0. {'Later we spoke. ' * 5}<term> and <term> spoke."
+    assert clean[0] == plain[0] and clean[62] == other[0]
+
+
 def test_overlapping_spans_are_masked_once(spark):
     text = "Card +4111 1111 1111 1111 and 1.2.3.4 mail 5.6.7.8@example.com"
     assert privacy.sanitise(documents(spark, [text])).first().text == "Card +<card> and <ip> mail <ip>"
