@@ -10,6 +10,9 @@ are arguments) and returns a DataFrame, so a corpus never has to fit on one mach
 * ``licenses``      - licence notices and where they stand
 * ``privacy``       - personal data, and the words that would give it away
 * ``language``, ``toxicity``, ``quality`` - classifiers, trained on labelled rows
+* ``resampling``    - documents drawn by likeness to a target collection
+* ``archives``      - web pages in WARC archives, written and read back
+* ``conversations`` - faulty turns found and mended at least cost
 * ``packing``       - token sequences of a fixed size with little room left over
 * ``jobs``          - each of them applied to a folder of tables
 """

@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tablewright.llm import (
-    decontaminate, language, licenses, packing, privacy, quality, simhash, substrings, tokens, toxicity, vectors,
+    archives, decontaminate, language, licenses, packing, privacy, quality, resampling, simhash, substrings, tokens, toxicity, vectors,
 )
-from tablewright.runtime import materialize, read_table
+from tablewright.runtime import materialize, read_table, scratch_path
 
 
 def held_out() -> Column:
@@ -107,3 +107,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_severity_model(docs, labels.where(~held_out()).select("doc_id", F.col("toxic").alias("label")))
     scored = toxicity.score_toxicity(docs, model)
     return scored.withColumn("toxic", (F.col("expected_severity") >= 0.5).cast("int"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by likeness to the benchmark texts."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, min_words=20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all pages hold, as read back: payload sizes, digests and revisits."""
+    written = archives.write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "archives"), min_bytes=100)
+    page = lambda uri: F.url_decode(F.regexp_extract(uri, "^urn:page:(.*)$", 1)).try_cast("bigint")
+    return archives.read_archives(written).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
