@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.values import display_text, is_missing, kind_of, q, value_of
+from tablewright.operators.ranges import fill_along
 
 
 def _columns_with_gaps(df: DataFrame, columns: Sequence[str]) -> set[str]:
@@ -92,17 +93,13 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
     return df.orderBy(*total_order(df, order_by)).limit(n)
 
 
-def fill_forward(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
-                 order_by: Sequence[Column]) -> DataFrame:
-    """NULLs take the nearest earlier present value in each partition; leading NULLs stay."""
-    w = Window.partitionBy(*[q(p) for p in partition_by]).orderBy(*order_by) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumns({c: F.last(value_of(df, c), ignorenulls=True).over(w) for c in columns})
+def fill_forward(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Missing cells take the nearest earlier present value; leading gaps stay.
 
+    Order is ascending with NULLs first. With ``partition_by`` nothing crosses from one key to another."""
+    return fill_along(df, columns, order_by, partition_by)
 
-def fill_backward(df: DataFrame, columns: Sequence[str], partition_by: Sequence[str],
-                  order_by: Sequence[Column]) -> DataFrame:
-    """NULLs take the nearest later present value in each partition; trailing NULLs stay."""
-    w = Window.partitionBy(*[q(p) for p in partition_by]).orderBy(*order_by) \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return df.withColumns({c: F.first(value_of(df, c), ignorenulls=True).over(w) for c in columns})
+
+def fill_backward(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
+    """Missing cells take the nearest later present value; trailing gaps stay. Otherwise as ``fill_forward``."""
+    return fill_along(df, columns, order_by, partition_by, forward=False)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.names import clean_name, unique_names
 from tablewright.functions.parsing import TIME_WORDS, first_layout, parse_by_layout, to_number
 from tablewright.functions.values import percent, quality_score as score_of
+from tablewright.operators.ranges import number_rows
 from tablewright.operators.sessions import session_tables, write_session_tables
 from tablewright.runtime import materialize, read_table, scratch_path
 from tablewright.sources.uploads import UploadScan, scan_uploads
@@ -117,10 +118,9 @@ def time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text columns holding at least one number, converted cell by cell."""
     cells = scan(spark, data_dir).cells.where(F.col("kind") == "string")
-    withnum = cells.withColumn("number", to_number(F.col("cell")))
-    w = Window.partitionBy("file_id", "col_pos")
-    hits = withnum.withColumn("__hits", F.count("number").over(w))
-    return hits.where(F.col("__hits") > 0).select("file_id", "row_no", "col_pos", "cell", "number")
+    withnum = materialize(cells.select("file_id", "row_no", "col_pos", "cell", to_number(F.col("cell")).alias("number")))
+    hits = withnum.where(F.col("number").isNotNull()).select("file_id", "col_pos").distinct()
+    return withnum.join(hits, ["file_id", "col_pos"], "left_semi").select("file_id", "row_no", "col_pos", "cell", "number")
 
 
 def _typed_value(kind: F.Column, cell: F.Column, number: F.Column) -> F.Column:
@@ -150,10 +150,9 @@ def file_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     figs = file_figures(scan_once(spark, data_dir))
     mp = percent(F.col("missing_cells"), F.col("rows") * F.col("columns"))
     dp = percent(F.col("duplicate_rows"), F.col("rows"))
-    scored = figs.withColumn("quality_score", score_of(mp, dp))
-    # One row per file: the ranking window sorts the file list, never the cells.
-    w = Window.orderBy(F.col("quality_score").asc_nulls_last(), F.col("file_id"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    scored = materialize(figs.withColumn("quality_score", score_of(mp, dp)))
+    worst_first = [F.col("quality_score").isNull(), F.col("quality_score"), F.col("file_id")]
+    return number_rows(scored, worst_first, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def clean_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_histogram_without_y_passes_rows_through(spark):
 
 def test_filling_orders_all_columns_by_the_original_values(spark):
     df = spark.createDataFrame([(1, 2, None), (1, None, 5), (1, 3, 7)], "k int, a int, b int")
-    got = clean.fill_forward(df, ["a", "b"], ["k"], [F.col("a").asc_nulls_last()])
+    got = clean.fill_forward(df, ["a", "b"], [F.col("a").isNull(), F.col("a")], ["k"])
     assert sorted(map(str, ((r.a, r.b) for r in got.collect()))) == ["(2, None)", "(3, 5)", "(3, 7)"]
 
 
