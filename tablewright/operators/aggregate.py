@@ -8,8 +8,10 @@ group key is combined before the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,33 +105,69 @@ def pivot_mean(df: DataFrame, x: str, y: str, value: str, columns: Sequence | No
     return wide.fillna(0.0, subset=wide.columns[1:]).toDF(y, *map(str, xs))
 
 
+#: What is summed up for each pair (a, b) of columns over the rows that have both: see ``_joint_sums``.
+PAIR_SUMS = ("n", "sum_a", "sum_b", "square_a", "square_b", "product")
+
+
+def pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(row_col, col_col, n, r) for every two of ``columns``, in their order, and each with itself: Pearson's r on
+    the ``n`` rows where both have a value. NULL under two such rows, or if a column is constant on them.
+
+    Tasks add up products of matrices, values by values and values by presence, so hundreds of columns take one
+    pass. Values are taken relative to the mean of some rows, which keeps the sums small."""
+    columns, k = list(columns), len(columns)
+    values = df.select([value_of(df, c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    near = values.limit(1000).agg(*[F.avg(c).alias(c) for c in values.columns]).first()
+    centre = np.array([v or 0.0 for v in near])
+    upper = np.triu_indices(k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, lowest, highest = np.zeros((len(PAIR_SUMS), k, k)), np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            found, low, high = _joint_sums(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - centre)
+            sums, lowest, highest = sums + found, np.minimum(lowest, low), np.maximum(highest, high)
+        parts = [*upper, *(s[upper] for s in sums), lowest[upper], highest[upper], lowest.T[upper], highest.T[upper]]
+        yield pa.RecordBatch.from_arrays([pa.array(p, pa.int32() if i < 2 else pa.float64()) for i, p in enumerate(parts)], names)
+
+    names = ["i", "j", *PAIR_SUMS, "low_a", "high_a", "low_b", "high_b"]
+    sums = values.mapInArrow(run, "i int, j int, " + ", ".join(f"{c} double" for c in names[2:])).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in PAIR_SUMS], *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in names[-4:]])
+    pairs = df.sparkSession.range(k * k).select((F.col("id") / k).cast("int").alias("i"), (F.col("id") % k).cast("int").alias("j")).where("i <= j")
+    spread = lambda x: F.col("n") * F.col(f"square_{x}") - F.col(f"sum_{x}") * F.col(f"sum_{x}")
+    r = (F.col("n") * F.col("product") - F.col("sum_a") * F.col("sum_b")) / (F.sqrt(spread("a")) * F.sqrt(spread("b")))
+    varied = (F.col("high_a") > F.col("low_a")) & (F.col("high_b") > F.col("low_b")) & (spread("a") > 0) & (spread("b") > 0)
+    r = F.when(varied, F.when(F.col("i") == F.col("j"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))))
+    named = lambda place: F.get(F.array(*map(F.lit, columns)), F.col(place))
+    return pairs.join(sums, ["i", "j"], "left").select(
+        named("i").alias("row_col"), named("j").alias("col_col"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r"))
+
+
+def _joint_sums(v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For a batch of rows, NaN where missing: ``PAIR_SUMS`` for every pair of columns, and the least and
+    greatest value of a column (first axis) among the rows where another (second axis) has one."""
+    there = ~np.isnan(v)
+    filled, mask = np.where(there, v, 0.0), there.astype("float64")
+    totals, squares = filled.T @ mask, (filled ** 2).T @ mask
+    low, high = np.empty(totals.shape), np.empty(totals.shape)
+    small, large = np.where(there, v, np.inf), np.where(there, v, -np.inf)
+    done = {}   # columns with gaps in the same rows share their result
+    for n, column in enumerate(np.ascontiguousarray(there.T)):
+        same = done.setdefault(column.tobytes(), n)
+        if same == n:
+            rows = slice(None) if column.all() else column
+            low[:, n], high[:, n] = small[rows].min(0, initial=np.inf), large[rows].max(0, initial=-np.inf)
+        else:
+            low[:, n], high[:, n] = low[:, same], high[:, same]
+    return np.stack([mask.T @ mask, totals, totals.T, squares, squares.T, filled.T @ filled]), low, high
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of numeric columns, diagonal included, each
-    pair on the rows where both values are present. NULL with fewer than two such
-    rows or a constant column. One pass: a wide aggregate of co-moments."""
+    """(row_col, col_col, r) for every ordered pair of numeric columns, diagonal included, as by ``pair_correlations``."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     if len(cols) < 2:
         raise ValueError("a correlation matrix needs at least two numeric columns")
-    vals = {c: value_of(df, c).cast("double") for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs += [F.regr_count(vals[a], vals[b]).alias(f"n_{i}_{cols.index(b)}"),
-                     F.regr_sxy(vals[a], vals[b]).alias(f"sxy_{i}_{cols.index(b)}"),
-                     F.regr_sxx(vals[a], vals[b]).alias(f"sxx_{i}_{cols.index(b)}"),
-                     F.regr_syy(vals[a], vals[b]).alias(f"syy_{i}_{cols.index(b)}")]
-    stats = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            n, sxy = F.col(f"n_{lo}_{hi}"), F.col(f"sxy_{lo}_{hi}")
-            sxx, syy = F.col(f"sxx_{lo}_{hi}"), F.col(f"syy_{lo}_{hi}")
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
-            entries.append(F.struct(F.lit(a).alias("row_col"), F.lit(b).alias("col_col"),
-                                    F.when(ok, r).alias("r")))
-    return stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    both = F.array(F.struct("row_col", "col_col", "r"), F.struct(F.col("col_col").alias("row_col"), F.col("row_col").alias("col_col"), "r"))
+    return pair_correlations(df, cols).select(F.explode(F.array_distinct(both)).alias("e")).select("e.*")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:

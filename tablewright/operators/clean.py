@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions.values import display_text, is_missing, kind_of, q, value_of
 from tablewright.operators.ranges import fill_along
+from tablewright.runtime import written
 
 
 def _columns_with_gaps(df: DataFrame, columns: Sequence[str]) -> set[str]:
@@ -65,6 +66,27 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return clean.dropDuplicates()
 
 
+def label_key(c: Column) -> Column:
+    """What variants of a label share: no outer white space, single spaces inside, lower case.
+    White space is whatever Unicode says it is, no-break spaces included."""
+    return F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
+
+
+def unify_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every text in ``columns`` in the spelling that most rows have among its variants (see ``label_key``),
+    each column by itself; if tied, the smallest in code-point order. Missing texts stay missing."""
+    cells = F.inline(F.array(*[F.struct(F.lit(i).alias("column"), q(c).alias("text")) for i, c in enumerate(columns)]))
+    spellings = df.select(cells).where("text is not null").groupBy("column", "text").agg(F.count("*").alias("n"))
+    spellings = spellings.withColumn("key", label_key(F.col("text")))
+    usual = spellings.groupBy("column", "key").agg(F.min(F.struct(-F.col("n"), "text")).getField("text").alias("usual"))
+    # Written out, so that Spark knows the size and sends the changes to the rows only where they are few.
+    changes = written(spellings.join(usual, ["column", "key"]).where("text != usual").select("column", "text", "usual"), "spellings")
+    for i, c in enumerate(columns):
+        own = changes.where(F.col("column") == i).select(F.col("text").alias("__text"), F.col("usual").alias("__usual"))
+        df = df.join(own, q(c) == F.col("__text"), "left").withColumn(c, F.coalesce("__usual", q(c))).drop("__text", "__usual")
+    return df
+
+
 def _order_key(df: DataFrame, name: str, descending: bool = False, nulls_last: bool = False) -> Column:
     v = value_of(df, name)
     if descending:

@@ -36,6 +36,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read back: unlike a checkpoint, it has a
+    size that Spark knows when it plans joins."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder holding ``<name>.parquet`` files."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
