@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.names import clean_name, unique_names
 from tablewright.functions.parsing import TIME_WORDS, first_layout, parse_by_layout, to_number
 from tablewright.functions.values import percent, quality_score as score_of
+from tablewright.operators import series
 from tablewright.operators.ranges import number_rows
 from tablewright.operators.sessions import session_tables, write_session_tables
 from tablewright.runtime import materialize, read_table, scratch_path
 from tablewright.sources.uploads import UploadScan, scan_uploads
 
+#: Months forecast for uploaded files.
+HORIZON = 6
+
 
 def scan(spark: SparkSession, data_dir: str) -> UploadScan:
     return scan_uploads(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_lines"))
@@ -104,15 +111,65 @@ def promote_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns whose name marks a time and whose cells mostly parse as dates."""
-    cells = scan(spark, data_dir).cells
-    low = F.lower("column_name")
-    cond = None
-    for word in TIME_WORDS:
-        cond = low.contains(word) if cond is None else cond | low.contains(word)
-    parsed = _parsed_cells(cells.where(cond))
-    out = parsed.groupBy("file_id", "col_pos", "column_name").agg(
-        F.count("cell").alias("present"), F.count("ts").alias("parsed"))
-    return out.withColumn("is_time", F.col("parsed") > F.col("present") / 2)
+    return _time_columns(_parsed_cells(scan(spark, data_dir).cells.where(names_a_time(F.col("column_name")))))
+
+
+def names_a_time(name: Column) -> Column:
+    return reduce(or_, [F.lower(name).contains(word) for word in TIME_WORDS])
+
+
+def _time_columns(parsed: DataFrame) -> DataFrame:
+    found = parsed.groupBy("file_id", "col_pos", "column_name").agg(F.count("cell").alias("present"), F.count("ts").alias("parsed"))
+    return found.withColumn("is_time", F.col("parsed") > F.col("present") / 2)
+
+
+def upload_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sums of every numeric column of every readable file, and Holt's forecast of the next six months.
+
+    Months go by the file's leftmost column that holds dates. A column needs three dated values, two of
+    them different, and three months. A file without such a column gets a row of kind "status"."""
+    s = scan_once(spark, data_dir)
+    parsed = materialize(_parsed_cells(s.cells.where(names_a_time(F.col("column_name")))))
+    first = _time_columns(parsed).where("is_time").groupBy("file_id").agg(F.min("col_pos").alias("col_pos"))
+    dates = parsed.where("ts is not null").join(first, ["file_id", "col_pos"], "left_semi").select("file_id", "row_no", "ts")
+    numbers = s.cells.where(F.col("kind").isin("bigint", "double") & F.col("number").isNotNull() & ~names_a_time(F.col("column_name")))
+    keys = ["file_id", "column_name"]
+    dated = materialize(numbers.join(dates, ["file_id", "row_no"]).select(*keys, "ts", "number"))
+    usable = dated.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("number") < F.max("number")).alias("varied")).where("n >= 3 and varied")
+    months = series.resample_sum(dated.join(usable, keys, "left_semi"), keys, "ts", "number", "M")
+    long_enough = months.groupBy(*keys).count().where("count >= 3")
+    history = materialize(months.join(long_enough, keys, "left_semi"))
+    forecast = series.holt_fixed(history, keys, 0.5, 0.3, HORIZON).join(series.future_calendar(history, keys, "M", HORIZON), [*keys, "step"])
+    rest = s.manifest.where("kind = 'csv' and error is null").join(history, "file_id", "left_anti")
+    row = lambda df, kind, name, ds, value: df.select("file_id", name.alias("column_name"), F.lit(kind).alias("kind"), ds.alias("ds"), value.alias("value"))
+    return (row(history, "history", F.col("column_name"), F.col("ds"), F.col("y"))
+            .union(row(forecast, "forecast", F.col("column_name"), F.col("ds"), F.col("yhat")))
+            .union(row(rest, "status", F.lit(None).cast("string"), F.lit(None).cast("date"), F.lit(None).cast("double"))))
+
+
+def merge_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column that two files of a session share: how well its values match, and how many rows merging on it gives."""
+    s = scan_once(spark, data_dir)
+    sessions = read_table(spark, data_dir, "upload_files").select("file_id", "session_id")
+    columns = s.headers.join(sessions, "file_id").select("session_id", "file_id", "column_name", F.col("kind").isin("bigint", "double").alias("numeric"))
+    left, right = columns.alias("l"), columns.alias("r")
+    shared = (F.col("l.session_id") == F.col("r.session_id")) & (F.col("l.column_name") == F.col("r.column_name")) & (F.col("l.file_id") < F.col("r.file_id"))
+    pairs = materialize(left.join(right, shared).select("l.session_id", F.col("l.file_id").alias("left_file_id"), F.col("r.file_id").alias("right_file_id"),
+                                                        "l.column_name", (F.col("l.numeric") & F.col("r.numeric")).alias("as_number")))
+    counts = s.cells.groupBy("file_id", "column_name", "cell", "number").agg(F.count("*").alias("n"))
+    key = ["left_file_id", "right_file_id", "column_name"]
+    sides = pairs.select(*key, "as_number", F.inline(F.array(
+        F.struct(F.col("left_file_id").alias("file_id"), F.lit(True).alias("on_left")), F.struct(F.col("right_file_id").alias("file_id"), F.lit(False).alias("on_left")))))
+    # Equal values of both files meet in one group, so no pair of rows is ever made.
+    values = (counts.join(sides, ["file_id", "column_name"])
+              .groupBy(*key, F.when(F.col("as_number"), F.col("number")).alias("number"), F.when(~F.col("as_number"), F.col("cell")).alias("text"))
+              .agg(*[F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0)).alias(name) for name, side in (("l", F.col("on_left")), ("r", ~F.col("on_left")))]))
+    present, both = F.col("number").isNotNull() | F.col("text").isNotNull(), (F.col("l") > 0) & (F.col("r") > 0)
+    figures = values.groupBy(*key).agg(
+        F.count_if(present & (F.col("l") > 0)).alias("left_values"), F.count_if(present & (F.col("r") > 0)).alias("right_values"),
+        F.count_if(present & both).alias("common_values"), F.sum(F.when(both, F.col("l") * F.col("r")).otherwise(F.col("l") + F.col("r"))).alias("merged_rows"))
+    return pairs.join(figures, key, "left").select("session_id", *key, *[
+        F.coalesce(c, F.lit(0)).alias(c) for c in ("left_values", "right_values", "common_values", "merged_rows")])
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tablewright.sources.uploads import scan_uploads
 
 
 def test_plain_number(spark):
-    cases = {"503": "503", " +007.50 ": "7.5", "-.5": "-0.5", "-0.0": "0", "1.5e3": "1500", "2E-3": "0.002", "12345678901234567890": "12345678901234567890"}
+    cases = {"503": "503", " +007.50 ": "7.5", "-.5": "-0.5", "-0.0": "0", "1.5e3": "1500", "2E-3": "0.002", "1e-20": "0.00000000000000000001", "-1.2345678901234567e-3": "-0.0012345678901234567", "12.5E+1": "125", "0e5": "0", ".5e2": "50", "12345678901234567890": "12345678901234567890"}
     rows = spark.createDataFrame([(c,) for c in cases], "c string").select("c", plain_number(F.col("c")).alias("n"))
     assert dict(map(tuple, rows.collect())) == cases
 
