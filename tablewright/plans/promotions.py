@@ -11,7 +11,7 @@ from tablewright.runtime import read_table
 
 def category_key(name: Column) -> Column:
     """A category without regard to case, padding and the kind and number of inner spaces."""
-    return F.lower(F.trim(F.regexp_replace(name, r"[\s\x{A0}]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Incremental jobs over the till records and door-counter reports.
 
-Each job streams its table's parquet files (or applies batches), keeps its state
-in tables under the shared checkpoint folder, and returns the final table."""
+Each job streams its table's Parquet files (or applies batches) and returns the table
+it keeps. ``state_dir`` is the folder for that table and the stream's progress: a job that
+is started again with the same one goes on where it stopped. Without it, a run begins anew in
+a folder of its own under the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -14,15 +16,15 @@ from tablewright.streaming.ingest import (
     batch_figures, distinct_appender, ingest_distinct, run_stream,
 )
 from tablewright.streaming.merge import latest_wins_order, merge_daily_reports, upsert
+from tablewright.plans.schemas import DOOR_COUNTS, TILL_RECORDS
 from tablewright.plans.sql_text import SHOP_COLUMNS, shop_clean_select
 
 
-def stream_txn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_txn_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_at_once: int | None = None) -> DataFrame:
     """Till records streamed into an append-only table of distinct rows."""
-    schema = read_table(spark, data_dir, "shop_txn").schema
-    run = scratch_path(spark, "stream_txn_ingest")
-    return ingest_distinct(spark, data_dir, "shop_txn.parquet", schema, f"{run}/table", f"{run}/checkpoint",
-                           time_column="loaded_at")
+    run = state_dir or scratch_path(spark, "stream_txn_ingest")
+    return ingest_distinct(spark, data_dir, "*shop_txn*.parquet", TILL_RECORDS, f"{run}/table", f"{run}/checkpoint",
+                           time_column="loaded_at", max_files_per_trigger=files_at_once)
 
 
 STREAM_TXN_INGEST_SQL = f"SELECT DISTINCT {shop_clean_select()} FROM shop_txn"
@@ -39,14 +41,13 @@ def quality_from_figures(figures: DataFrame, distinct_rows: DataFrame, ncols: in
     return out.withColumn("quality_score", quality_score(F.col("missing_pct"), F.col("duplicate_pct")))
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_at_once: int | None = None) -> DataFrame:
     """Missing cells, duplicate rows and quality score of the till-record feed, kept per batch."""
-    schema = read_table(spark, data_dir, "shop_txn").schema
-    run = scratch_path(spark, "stream_quality_monitor")
-    sink = distinct_appender(f"{run}/distinct", "loaded_at", batch_figures(schema, f"{run}/figures"))
-    run_stream(spark, data_dir, "shop_txn.parquet", schema, f"{run}/checkpoint", sink)
-    return quality_from_figures(spark.read.parquet(f"{run}/figures"), spark.read.schema(schema).parquet(f"{run}/distinct"),
-                                len(schema.fields))
+    run = state_dir or scratch_path(spark, "stream_quality_monitor")
+    sink = distinct_appender(f"{run}/distinct", "loaded_at", batch_figures(TILL_RECORDS, f"{run}/figures"))
+    run_stream(spark, data_dir, "*shop_txn*.parquet", TILL_RECORDS, f"{run}/checkpoint", sink, files_at_once)
+    return quality_from_figures(spark.read.parquet(f"{run}/figures"), spark.read.schema(TILL_RECORDS).parquet(f"{run}/distinct"),
+                                len(TILL_RECORDS.fields))
 
 
 def upsert_txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +72,15 @@ SELECT {", ".join(SHOP_COLUMNS)} FROM (
 """
 
 
-def stream_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None, files_at_once: int | None = None) -> DataFrame:
     """Daily visitors per store from door-counter reports streamed in report order."""
-    schema = read_table(spark, data_dir, "store_traffic").schema
-    run = scratch_path(spark, "stream_traffic_daily")
+    run = state_dir or scratch_path(spark, "stream_traffic_daily")
     latest, daily = f"{run}/latest", f"{run}/daily"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_daily_reports(batch, latest, daily)
 
-    run_stream(spark, data_dir, "store_traffic.parquet", schema, f"{run}/checkpoint", sink)
+    run_stream(spark, data_dir, "*store_traffic*.parquet", DOOR_COUNTS, f"{run}/checkpoint", sink, files_at_once)
     return spark.read.parquet(daily).select("store_id", "counted_on", "visitors", "sensors")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import q, without_nans
@@ -19,6 +19,7 @@ from tablewright.runtime import path_exists
 from tablewright.streaming.tables import replace_partitions
 
 BUCKET = "bucket"
+MONTH = "month"
 
 
 def _winners(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -47,25 +48,18 @@ def latest_wins_order(time: str, tie: str, rest: Sequence[str]) -> list[Column]:
 
 def merge_daily_reports(batch: DataFrame, latest_path: str, daily_path: str) -> None:
     """Fold door-counter reports into (1) the latest report per (sensor_id, counted_on)
-    and (2) visitor totals per (store_id, counted_on), rewriting only the days the
-    batch touches; both tables are partitioned by counted_on."""
+    and (2) visitor totals per (store_id, counted_on), rewriting only the months the
+    batch touches; both tables are partitioned by month."""
     spark = batch.sparkSession
     order = [F.col("reported_at").desc(), F.col("visitors").desc_nulls_last(), F.col("store_id").asc(),
              F.col("door").asc_nulls_first()]
-    rows = batch.select("sensor_id", "store_id", "counted_on", "visitors", "door", "reported_at")
-    days = rows.select("counted_on").distinct()
+    rows = batch.select("sensor_id", "store_id", "counted_on", "visitors", "door", "reported_at", F.date_format("counted_on", "yyyyMM").cast("int").alias(MONTH))
+    months = [row[0] for row in rows.select(MONTH).distinct().collect()]
     if path_exists(spark, latest_path):
-        old = spark.read.parquet(latest_path).join(days, "counted_on", "left_semi").select(*rows.columns)
-        rows = rows.unionByName(old)
-    latest = _winners(rows, ["sensor_id", "counted_on"], order)
-    replace_partitions(latest, latest_path, ["counted_on"])
-    fresh = spark.read.parquet(latest_path).join(days, "counted_on", "left_semi")
-    daily = fresh.groupBy("store_id", "counted_on").agg(
+        rows = rows.unionByName(spark.read.parquet(latest_path).where(F.col(MONTH).isin(months)))
+    replace_partitions(_winners(rows, ["sensor_id", "counted_on"], order), latest_path, [MONTH])
+    fresh = spark.read.parquet(latest_path).where(F.col(MONTH).isin(months))
+    daily = fresh.groupBy("store_id", "counted_on", MONTH).agg(
         F.coalesce(F.sum("visitors"), F.lit(0)).cast("long").alias("visitors"),
         F.countDistinct("sensor_id").cast("int").alias("sensors"))
-    replace_partitions(daily, daily_path, ["counted_on"])
-
-
-def run_batches(spark: SparkSession, batches: Sequence[DataFrame], fn) -> None:
-    for b in batches:
-        fn(b)
+    replace_partitions(daily, daily_path, [MONTH])
