@@ -67,6 +67,16 @@ def test_every_telling_word_near_an_address_goes_from_the_whole_text(spark):
     assert clean[0] == plain[0] and clean[62] == other[0]
 
 
+def test_long_contact_lists(spark):
+    # Made-up contacts, too many to look each one up from the start of the text.
+    text = " ".join(f"Ask é{n} at user{n}@example{n}.com now." for n in range(5000))
+    other = text.replace("now", "later")
+    clean = {r.doc_id: r.text for r in privacy.sanitise(documents(spark, [text, other, "No contact."])).collect()}
+    assert clean[0].count("<email>") == 5000 and not re.search(r"é\d", clean[0]) and clean[2] == "No contact."
+    clean = {r.doc_id: r.text for r in privacy.sanitise(documents(spark, [text, other]), generalise_at=2).collect()}
+    assert clean[1] == re.sub(PATTERNS["email"], "<email>", other) and len(clean) == 2
+
+
 def test_overlapping_spans_are_masked_once(spark):
     text = "Card +4111 1111 1111 1111 and 1.2.3.4 mail 5.6.7.8@example.com"
     assert privacy.sanitise(documents(spark, [text])).first().text == "Card +<card> and <ip> mail <ip>"
