@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, written
 
 GZIP = 31   # zlib's window size for data with a gzip head
 PIECE = 1 << 16
@@ -45,13 +45,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, id_col:
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "long": F.octet_length("payload") >= min_bytes})
-    # Only payloads that several pages share travel to the others; mostly few, so the pages needn't be shuffled.
-    shared = (rows.where("long").groupBy(F.col("digest").alias("shared")).agg(F.min("id").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
+    # Written out, so that Spark knows the size: where few payloads are shared, the pages needn't be shuffled.
+    shared = written(rows.where("long").groupBy(F.col("digest").alias("shared")).agg(F.min("id").alias("first"), F.count("*").alias("n"))
+                     .where("n > 1").drop("n"), "shared-payloads")
     first = F.when(F.col("long") & (F.col("id").isNull() | (F.col("id") != F.col("first"))), F.col("first"))
     rows = rows.join(shared, F.col("digest") == F.col("shared"), "left").select(
         F.col("id").cast("string").alias("id"), "url", "digest", first.cast("string").alias("first"), "payload")
-    written = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    now = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     store, root = _store(folder)
     store.create_dir(root)
 
@@ -63,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 100, id_col:
         for batch in batches:
             for row in zip(*batch.columns):
                 out = out or store.open_output_stream(partial, compression=None)
-                out.write(packed_record(written, *(v.as_py() for v in row)))
+                out.write(packed_record(now, *(v.as_py() for v in row)))
                 n += 1
         if out:
             out.close()
