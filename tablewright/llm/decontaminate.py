@@ -8,9 +8,9 @@ The share of the benchmark text under tiles decides.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -24,6 +24,9 @@ BLOCK_BYTES = 16 << 20
 
 WORD = re.compile(r"\w+")
 
+#: Base of the rolling hashes, any large odd number.
+BASE = 0x9E3779B97F4A7C15
+
 
 def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_match: int = 5, min_coverage: float = 0.8,
                          id_col: str = "doc_id", text_col: str = "text",
@@ -32,8 +35,9 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_match: int =
 
     Returns the document's id, ``item_id``, ``coverage`` (0 to 1) and ``tiles``, each with its
     first word in the document and in the benchmark text and its length. Words compare without
-    case or punctuation. Null texts and benchmark texts of fewer than ``min_match`` words match
-    nothing; repeated rows give repeated pairs.
+    case or punctuation. A benchmark text of fewer than ``min_match`` words must occur whole, so leave
+    out those too common to prove anything. Texts without a word match nothing; repeated rows give
+    repeated pairs.
     """
     kind, item_kind = (t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_col)))
     schema = (f"`{id_col}` {kind}, item_id {item_kind}, coverage double, "
@@ -42,7 +46,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_match: int =
 
     def find(block):
         def run(batches):
-            index = BenchmarkIndex(block, min_match, min_coverage)
+            index = _index(block, min_match, min_coverage)
             for batch in batches:
                 found = [(row, *match) for row, text in enumerate(batch.column(1)) for match in index.matches(text.as_py())]
                 rows, items, coverage, tiles = zip(*found) if found else ((), (), (), ())
@@ -67,7 +71,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
 
     def keep(block):
         def run(batches):
-            index = BenchmarkIndex(block, min_match, min_coverage)
+            index = _index(block, min_match, min_coverage)
             for batch in batches:
                 yield batch.filter(pa.array([next(index.matches(t.as_py()), None) is None for t in batch.column(at)], pa.bool_()))
         return run
@@ -79,93 +83,143 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str):
-    """The benchmark as Arrow tables of about ``BLOCK_BYTES`` at most, and whether there are several."""
+    """The benchmark as Arrow streams of about ``BLOCK_BYTES`` at most, and whether there are several."""
     items = benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     for n in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == n).toArrow(), blocks > 1
+        block, stream = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == n).toArrow(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, block.schema) as writer:
+            writer.write_table(block)
+        yield stream.getvalue().to_pybytes(), blocks > 1
+
+
+@lru_cache(maxsize=1)
+def _index(block: bytes, min_match: int, min_coverage: float) -> BenchmarkIndex:
+    """The index of a block, built once per Python worker."""
+    return BenchmarkIndex(pa.ipc.open_stream(block).read_all(), min_match, min_coverage)
 
 
 class BenchmarkIndex:
-    """Benchmark texts as word numbers, with the places of every run of ``min_match`` words."""
+    """Benchmark texts as word numbers, with the places of every run of ``min_match`` words.
 
-    BASE = np.uint64(0x9E3779B97F4A7C15)
+    A text with fewer words has one run, the whole text."""
 
     def __init__(self, items: pa.Table, min_match: int, min_coverage: float):
-        self.min_match, self.min_coverage = min_match, min_coverage
-        self.item_type = items.schema.field("item").type
+        self.min_coverage, self.item_type = min_coverage, items.schema.field("item").type
         self.items, self.vocabulary = [], defaultdict(lambda: len(self.vocabulary) + 1)
+        by_size = defaultdict(list)
         for item, text in zip(items["item"].to_pylist(), items["text"].to_pylist()):
-            words = WORD.findall((text or "").lower())
-            if len(words) >= min_match:
+            if words := WORD.findall((text or "").lower()):
+                by_size[min(min_match, len(words))].append(len(self.items))
                 self.items.append((item, np.array([self.vocabulary[w] for w in words], np.uint64)))
         self.vocabulary = dict(self.vocabulary)
-        hashes = [self._rolling(w) for _, w in self.items]
-        where = np.array([(n, at) for n, h in enumerate(hashes) for at in range(len(h))], np.int64).reshape(-1, 2)
-        joined = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-        order = np.argsort(joined, kind="stable")
-        self.hashes, self.where = joined[order], where[order]
+        self.runs = {size: self._runs(numbers, size) for size, numbers in by_size.items()}
 
-    def _rolling(self, numbers: np.ndarray) -> np.ndarray:
-        """Karp-Rabin hashes of all runs of ``min_match`` words."""
-        total = np.zeros(max(len(numbers) - self.min_match + 1, 0), np.uint64)
-        for n in range(self.min_match):
-            total = total * self.BASE + numbers[n:n + len(total)]
-        return total
+    def _runs(self, numbers: list[int], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, text and place of all runs of ``size`` words, in order of the hash."""
+        hashes = [rolling_hashes(hash_sums(self.items[n][1]), size) for n in numbers]
+        joined = np.concatenate(hashes)
+        order = np.argsort(joined, kind="stable")
+        return joined[order], np.repeat(numbers, [len(h) for h in hashes])[order], np.concatenate([np.arange(len(h)) for h in hashes])[order]
 
     def matches(self, text: str | None):
         """Yield item, coverage and tiles for each benchmark text that this text holds."""
         words = WORD.findall((text or "").lower())
         numbers = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
-        if not len(self.hashes) or np.count_nonzero(numbers) < self.min_match:
+        if not numbers.any():
             return
-        rolling = self._rolling(numbers)
-        first = np.searchsorted(self.hashes, rolling)
-        hits = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == rolling)
-        seeds = defaultdict(list)
-        for at in hits.tolist():
-            for row in range(first[at], np.searchsorted(self.hashes, rolling[at], side="right")):
-                n, place = self.where[row].tolist()
-                if np.array_equal(self.items[n][1][place:place + self.min_match], numbers[at:at + self.min_match]):
-                    seeds[n].append((at, place))
-        for n, pairs in seeds.items():
-            item, size = self.items[n][0], len(self.items[n][1])
-            if len({p + k for _, p in pairs for k in range(self.min_match)}) >= self.min_coverage * size:
-                tiles = greedy_tiles(pairs, self.min_match)
-                coverage = sum(length for _, _, length in tiles) / size
-                if coverage >= self.min_coverage:
-                    yield item, coverage, tiles
-
-
-def greedy_tiles(seeds: list[tuple[int, int]], size: int) -> list[tuple[int, int, int]]:
-    """Longest matches first, none overlapping another on either side.
-
-    ``seeds`` are places (in one text, in the other) where ``size`` words agree.
+        sums = hash_sums(numbers)
+        for size, (hashes, texts, places) in self.runs.items():
+            rolling = rolling_hashes(sums, size)
+            hits = np.flatnonzero(free_runs(numbers != 0, size))
+            shared = np.unique(rolling[hits])
+            first, last = (np.searchsorted(hashes, shared, side) for side in ("left", "right"))
+            count = last - first
+            rows = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            rows = rows[np.argsort(texts[rows], kind="stable")]
+            for same in np.split(rows, np.flatnonzero(np.diff(texts[rows])) + 1) if len(rows) else ():
+                item, item_numbers = self.items[texts[same[0]]]
+                enough = self.min_coverage * len(item_numbers)
+                if np.count_nonzero(_covered(places[same], size, len(item_numbers))) < enough:
+                    continue
+                covered = _covered(hits[np.isin(rolling[hits], hashes[same])], size, len(numbers))
+                near = np.flatnonzero(covered | np.r_[False, covered[:-1]])  # one word more keeps runs apart
+                tiles = greedy_tiles(np.where(covered, numbers, 0)[near], item_numbers, size)
+                matched = sum(length for _, _, length in tiles)
+                if matched and matched >= enough:
+                    yield item, matched / len(item_numbers), [(int(near[a]), b, length) for a, b, length in tiles]
+
+
+def _covered(starts: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in a run of ``size`` from one of ``starts``."""
+    change = np.bincount(starts, minlength=length + 1) - np.bincount(starts + size, minlength=length + 1)
+    return np.cumsum(change[:length]) > 0
+
+
+def hash_sums(numbers: np.ndarray) -> np.ndarray:
+    """Sums from which the Karp-Rabin hash of any run of these word numbers follows."""
+    return np.r_[np.uint64(0), np.cumsum(numbers * _powers(BASE, len(numbers)), dtype=np.uint64)]
+
+
+def rolling_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words, modulo 2**64."""
+    runs = max(len(sums) - size, 0)
+    return (sums[size:] - sums[:runs]) * _powers(pow(BASE, -1, 1 << 64), runs)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(max(n - 1, 0), base, np.uint64)], dtype=np.uint64)[:n]
+
+
+def free_runs(free: np.ndarray, size: int) -> np.ndarray:
+    """Whether each run of ``size`` places is free throughout."""
+    taken = np.r_[0, np.cumsum(~free)]
+    return taken[size:] == taken[:max(len(taken) - size, 0)]
+
+
+def greedy_tiles(a: np.ndarray, b: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """Common runs of at least ``size`` words as (place in a, place in b, length), none overlapping.
+
+    The longest is taken first, of equal ones that with the smallest places. ``a`` and ``b`` are
+    word numbers; 0 equals nothing. The longest length at which both share a free run is found by
+    halving, and all runs of that length are marked in one pass, so that repeated words cost no more.
     """
-    runs = []
-    for a, b in sorted(seeds, key=lambda s: (s[0] - s[1], s[0])):
-        if runs and runs[-1][0] - runs[-1][1] == a - b and a == runs[-1][0] + runs[-1][2] - size + 1:
-            runs[-1][2] += 1
-        else:
-            runs.append([a, b, size])
-    queue = [(-length, a, b) for a, b, length in runs]
-    heapq.heapify(queue)
-    tiles, used_a, used_b = [], set(), set()
-    while queue:
-        length, a, b = heapq.heappop(queue)
-        free = [a + n not in used_a and b + n not in used_b for n in range(-length)]
-        if all(free):
-            tiles.append((a, b, -length))
-            used_a.update(range(a, a - length))
-            used_b.update(range(b, b - length))
-            continue
-        start = None
-        for n, is_free in enumerate([*free, False]):
-            if is_free and start is None:
-                start = n
-            elif not is_free and start is not None:
-                if n - start >= size:
-                    heapq.heappush(queue, (start - n, a + start, b + start))
-                start = None
+    sums, free, tiles = (hash_sums(a), hash_sums(b)), (a != 0, b != 0), []
+
+    def runs(length):
+        for s, f in zip(sums, free):
+            at = np.flatnonzero(free_runs(f, length))
+            yield at, rolling_hashes(s, length)[at]
+
+    def shared(length):
+        (_, one), (_, other) = runs(length)
+        return np.isin(other, one).any()
+
+    longest = min(len(a), len(b))
+    while longest >= size and shared(size):
+        low, high = size, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        tiles += _mark(a, b, low, *runs(low), *free)
+        longest = low - 1
     return sorted(tiles)
+
+
+def _mark(a, b, length, runs_a, runs_b, free_a, free_b) -> list[tuple[int, int, int]]:
+    """Take all common runs of one length, where no longer ones are left."""
+    (at_a, hash_a), (at_b, hash_b) = runs_a, runs_b
+    places, tiles, end = defaultdict(deque), [], 0
+    for place, value in zip(at_b.tolist(), hash_b.tolist()):
+        places[value].append(place)
+    common = np.isin(hash_a, hash_b)
+    for at, value in zip(at_a[common].tolist(), hash_a[common].tolist()):
+        left = places[value]
+        while left and not (free_b[left[0]] and free_b[left[0] + length - 1]):
+            left.popleft()
+        if at >= end and left and np.array_equal(a[at:at + length], b[left[0]:left[0] + length]):
+            tiles.append((at, left[0], length))
+            free_a[at:at + length] = free_b[left[0]:left[0] + length] = False
+            end = at + length
+    return tiles

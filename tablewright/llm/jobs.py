@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tablewright.llm import (
     archives, decontaminate, language, licenses, packing, privacy, quality, resampling, simhash, substrings, tokens, toxicity, vectors,
 )
-from tablewright.runtime import materialize, read_table, scratch_path
+from tablewright.runtime import materialize, read_table, scratch_path, written
 
 
 def held_out() -> Column:
@@ -35,6 +35,17 @@ def pack_documents(docs: DataFrame) -> DataFrame:
     return packing.pack(materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")), capacity=2048)
 
 
+def pack_tokens(docs: DataFrame) -> DataFrame:
+    """``pack_documents`` with the token ``ids`` of each piece, as little-endian unsigned 32-bit numbers.
+
+    Only lengths take part in the packing; the ids are joined to their places at the end."""
+    pieces = tokens.token_pieces(docs, word_tokenizer(), max_tokens=2048, end_id=0).withColumn("piece_id", F.monotonically_increasing_id())
+    pieces = written(pieces, "token-pieces")
+    placed = packing.pack(pieces.select("piece_id", "length"), capacity=2048).drop("length")
+    return pieces.join(placed, "piece_id").select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=3)

@@ -82,7 +82,7 @@ def train_language_model(docs: DataFrame, labels: DataFrame, rows: int = 6000,
             profiles = [ngram_profile(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(profiles, pa.binary()), batch.column(1)], ["profile", "label"])
 
-    sample = labelled_sample(docs, labels, rows, id_col, text_col).mapInArrow(run, "profile binary, label string").toArrow()
+    sample = labelled_sample(docs, labels, rows, id_col, text_col, even=True).mapInArrow(run, "profile binary, label string").toArrow()
     languages, truth = np.unique(np.array(sample["label"].to_pylist(), str), return_inverse=True)
     code = codewords(len(languages))
     x = np.frombuffer(b"".join(sample["profile"].to_pylist()), np.float32).reshape(-1, FEATURES)

@@ -1,19 +1,21 @@
 """Near-identical texts by SimHash, found through an index of fingerprint bytes.
 
 Two fingerprints that differ in at most ``d`` bits differ in at most ``d`` of their eight
-bytes, so at least ``8 - d`` bytes agree in place. The index therefore lists fingerprints
-under the bytes they hold at given places. Pairs that meet in a list are tallied for shared
-bytes; those reaching the guaranteed minimum are verified bit by bit.
+bytes, so at least ``8 - d`` bytes agree in place. The index lists fingerprints under the bytes
+they hold at several places at once. How many lists a pair shares tells how many bytes it shares;
+pairs that reach the guaranteed minimum are verified bit by bit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tablewright.llm.components import connected_components
 from tablewright.runtime import materialize
@@ -21,6 +23,9 @@ from tablewright.runtime import materialize
 #: Words hashed at a time, so that a very long text needs no more memory for its hashes.
 WORDS_AT_ONCE = 1 << 16
 
+#: Byte places in another order, under which no set of ``byte_groups`` stays one.
+RENUMBERED = (0, 1, 2, 4, 3, 6, 7, 5)
+
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -32,47 +37,55 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     repeated. Other columns are ignored.
     """
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
-    component = connected_components(close_pairs(distinct, max_bits))
-    groups = (distinct.join(component, F.col("first_id") == F.col("node"), "left")
-              .select(F.col("fingerprint").alias("print_"), F.coalesce("component", "first_id").alias("component_id")))
+    groups = _groups(prints, max_bits, F.min(id_col)).withColumnRenamed("least_", "component_id")
     return (prints.join(groups, F.col("fingerprint") == F.col("print_"), "left")
             .select(id_col, "fingerprint", "component_id"))
 
 
+def _groups(prints: DataFrame, max_bits: int, least: Column) -> DataFrame:
+    """``print_`` and ``least_`` of every different fingerprint: the minimum ``least`` over its whole group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(least.alias("own_")))
+    component = connected_components(close_pairs(distinct.select("fingerprint"), max_bits))
+    grouped = (distinct.join(component, F.col("fingerprint") == F.col("node"), "left")
+               .select(F.col("fingerprint").alias("print_"), "own_", F.coalesce("component", "fingerprint").alias("group_")))
+    return grouped.join(grouped.groupBy("group_").agg(F.min("own_").alias("least_")), "group_").select("print_", "least_")
+
+
 def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs of ``first_id`` whose different ``fingerprint`` values are within ``max_bits`` bits."""
-    lists = [F.struct(F.lit(n).alias("place"), F.col("fingerprint").bitwiseAND(F.lit(_mask(group))).alias("bytes"))
-             for n, group in enumerate(byte_groups(max_bits))]
-    index = distinct.select("first_id", "fingerprint", F.inline(F.array(*lists)))
-    a, b = index.alias("a"), index.alias("b")
-    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    shared = sum((F.shiftrightunsigned(differing, 8 * n).bitwiseAND(F.lit(255)) == 0).cast("int") for n in range(8))
-    return (a.join(b, (F.col("a.place") == F.col("b.place")) & (F.col("a.bytes") == F.col("b.bytes"))
-                   & (F.col("a.first_id") < F.col("b.first_id"))
-                   & (shared >= 8 - max_bits) & (F.bit_count(differing) <= max_bits))
-            .select(F.col("a.first_id").alias("id_a"), F.col("b.first_id").alias("id_b")).distinct())
-
-
-def byte_groups(max_bits: int) -> list[tuple[int, ...]]:
-    """Sets of byte places such that fingerprints within ``max_bits`` agree on one whole set.
-
-    Up to three bits, the 14 sets of four places whose numbers cancel out under XOR do:
-    any three places lie outside one of them. Beyond that, every set of the guaranteed size.
+    """Pairs ``a``, ``b`` of different values of ``fingerprint`` that are within ``max_bits`` bits."""
+    groups, needed = byte_groups(max_bits)
+    lists = [F.struct(F.lit(n).alias("places"), F.col("fingerprint").bitwiseAND(F.lit(_mask(group))).alias("bytes"))
+             for n, group in enumerate(groups)]
+    index = distinct.select("fingerprint", F.inline(F.array(*lists)))
+    tally = (index.withColumnRenamed("fingerprint", "a").join(index.withColumnRenamed("fingerprint", "b"), ["places", "bytes"])
+             .where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared")))
+    return tally.where((F.col("shared") >= needed) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b")
+
+
+def byte_groups(max_bits: int) -> tuple[list[tuple[int, ...]], int]:
+    """Sets of byte places to list fingerprints under, and how many lists a pair within ``max_bits`` shares at least.
+
+    Up to three bits: the 14 sets of four places whose numbers cancel out under XOR, and the same
+    with the places renumbered. Any five places hold just one set of each kind, and no set is of
+    both kinds, so a pair shares two lists if and only if it has five bytes in common. Beyond three
+    bits: every set of one place less than the guaranteed number.
     """
     if not 0 <= max_bits <= 7:
         raise ValueError("max_bits must lie between 0 and 7")
     if max_bits <= 3:
-        return [g for g in combinations(range(8), 4) if g[0] ^ g[1] ^ g[2] ^ g[3] == 0]
-    return list(combinations(range(8), 8 - max_bits))
+        one = [g for g in combinations(range(8), 4) if g[0] ^ g[1] ^ g[2] ^ g[3] == 0]
+        return one + [tuple(sorted(RENUMBERED[p] for p in g)) for g in one], 2
+    size = max(7 - max_bits, 1)
+    return list(combinations(range(8), size)), comb(8 - max_bits, size)
 
 
 def _mask(places: tuple[int, ...]) -> int:
     return int(np.uint64(sum(255 << 8 * p for p in places)).astype(np.int64))
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id and the 64-bit SimHash ``fingerprint`` of every text, read whole.
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                 others: Sequence[str] = ()) -> DataFrame:
+    """The id, the columns ``others`` and the 64-bit SimHash ``fingerprint`` of every text, read whole.
 
     Words stand between ASCII white space, with A-Z in lower case. A text with fewer words
     than a shingle counts as one shingle; one without words has fingerprint 0.
@@ -81,10 +94,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
         for batch in batches:
             prints = [text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], [id_col, "fingerprint"])
+                [batch.column(0), *batch.columns[2:], pa.array(np.array(prints, np.uint64).view(np.int64))], [*kept, "fingerprint"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, fingerprint bigint")
+    kept = [id_col, *others]
+    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.select(id_col, text_col, *others).mapInArrow(run, f"{kinds}fingerprint bigint")
 
 
 def text_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -104,14 +118,20 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id in each group of near copies.
+    """``docs`` with only one row of each group of near copies, that with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id can't be named as a copy and stay.
+    Rows are told apart by id and text, so an id used for two texts loses neither. Rows without
+    an id give way to others of their group.
     """
-    groups = materialize(near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col))
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("copy_id")).distinct()
-    kept = docs.join(copies, F.col(id_col) == F.col("copy_id"), "left_anti")
-    repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
-    if repeated.isEmpty():
+    text_hash, name = F.xxhash64(text_col), F.struct(F.col(id_col).isNull(), id_col, "hash_")
+    named = docs.select(F.col(id_col), F.col(text_col), text_hash.alias("hash_"))
+    prints = materialize(fingerprints(named, shingle_words, id_col, text_col, ["hash_"]))
+    groups = _groups(prints, max_bits, F.min(name))
+    rows = prints.join(groups, F.col("fingerprint") == F.col("print_")).select(
+        F.col(id_col).alias("id_"), "hash_", (name == F.col("least_")).alias("first_"))
+    rows = materialize(rows.groupBy("id_", "hash_").agg(F.bool_and("first_").alias("first_"), F.count("*").alias("rows_")))
+    copies = rows.where(~F.col("first_"))
+    kept = docs.join(copies, F.col(id_col).eqNullSafe(F.col("id_")) & (text_hash == F.col("hash_")), "left_anti")
+    if rows.where("first_ and rows_ > 1").isEmpty():
         return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).union(kept.where(F.col(id_col).isNull()))
+    return kept.withColumn("hash_of_text_", text_hash).dropDuplicates([id_col, "hash_of_text_"]).select(docs.columns)

@@ -1,4 +1,7 @@
 import re
+from pathlib import Path
+
+import pytest
 
 from tablewright.llm import jobs, licenses
 from tests.llm.cases import documents, empty_documents, odd_documents
@@ -30,6 +33,23 @@ def test_notices_with_small_changes(spark):
     assert [(s.label, s.first, s.last) for s in got[5].phrases] == [("mit", 0, 1), ("mit", 5, 6)]
 
 
+def test_every_licence_text_gets_its_own_version(spark):
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    rows = licenses.scan_licenses(documents(spark, [f.read_text() for f in files])).collect()
+    assert len(rows) == 7 and all({n.label for n in r.notices} - {"all-rights-reserved"} == {files[r.doc_id].stem} for r in rows)
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under the GNU General Public License version 2.", {"gpl-2.0"}),
+    ("Licensed under the GNU General Public License, version 1", set()),
+    ("GNU Lesser General Public License v2.1 or later", {"lgpl-2.1"}),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", {"agpl-3.0"}),
+    ("Licensed under the Apache License, Version 2.0 (the License). All rights reserved.", {"apache-2.0", "all-rights-reserved"}),
+    ('THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY', {"mit-notice"})])
+def test_short_notices(spark, text, labels):
+    assert {n.label for n in licenses.scan_licenses(documents(spark, [text])).head().notices} == labels
+
+
 def test_odd_rows(spark):
     rows = licenses.scan_licenses(odd_documents(spark)).collect()
     assert len(rows) == 10 and not any(r.phrases or r.notices for r in rows)

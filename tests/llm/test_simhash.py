@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -40,10 +41,26 @@ def test_pairs_at_the_edge_of_the_distance_are_found(spark, bits):
     near = [base ^ sum(1 << (8 * ((n + k) % 8) + n % 7) for k in range(bits + 1)) for n in range(8)]
     near += [base ^ sum(1 << (8 * ((n + 3 * k) % 8) + k) for k in range(bits)) for n in range(8)] if bits else []
     values = sorted({base, *near})
-    expected = {(a, b) for a in range(len(values)) for b in range(a + 1, len(values)) if (values[a] ^ values[b]).bit_count() <= bits}
-    signed = [(n, v - (1 << 64) if v >> 63 else v) for n, v in enumerate(values)]
-    got = simhash.close_pairs(spark.createDataFrame(signed, "first_id bigint, fingerprint bigint"), bits)
-    assert {tuple(r) for r in got.collect()} == expected
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= bits]
+    got = simhash.close_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint bigint"), bits)
+    assert sorted(tuple(r) for r in got.collect()) == expected
+
+
+@pytest.mark.parametrize("bits", range(7))
+def test_shared_lists_tell_how_many_bytes_are_shared(bits):
+    groups, needed = simhash.byte_groups(bits)
+    for size in range(9):
+        for same in combinations(range(8), size):
+            shared = sum(set(g) <= set(same) for g in groups)
+            assert (shared >= needed) == (size >= 8 - max(bits, 3))
+
+
+def test_an_id_used_twice_loses_no_text(spark):
+    one, other = "the cat sat on the mat again", "a wholly different line of words here"
+    rows = [(1, one), (1, other), (2, other), (None, other), (None, "alone and without any id at all")]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, one), (1, other), (0, rows[4][1])])
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
