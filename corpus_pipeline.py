@@ -35,8 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all tokens in sequences of 2048."""
-    return jobs.pack_documents(docs)
+    """Place all tokens in sequences of 2048, ready to train on."""
+    return jobs.pack_tokens(docs)
 
 
 STAGES = [
@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed pieces."""
+    """Apply all stages to the documents table and return the packed pieces with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
