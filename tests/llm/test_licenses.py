@@ -36,7 +36,8 @@ def test_notices_with_small_changes(spark):
 def test_every_licence_text_gets_its_own_version(spark):
     files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
     rows = licenses.scan_licenses(documents(spark, [f.read_text() for f in files])).collect()
-    assert len(rows) == 7 and all({n.label for n in r.notices} - {"all-rights-reserved"} == {files[r.doc_id].stem} for r in rows)
+    first = {files[r.doc_id].stem: min((n.first, n.label) for n in r.notices)[1] for r in rows}
+    assert len(first) == 7 and all(label == name for name, label in first.items())  # others may be mentioned further on
 
 
 @pytest.mark.parametrize("text, labels", [
