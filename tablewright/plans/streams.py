@@ -16,6 +16,7 @@ from tablewright.streaming.ingest import (
     batch_figures, distinct_appender, ingest_distinct, run_stream,
 )
 from tablewright.streaming.merge import latest_wins_order, merge_daily_reports, upsert
+from tablewright.streaming.tables import kept_table
 from tablewright.plans.schemas import DOOR_COUNTS, TILL_RECORDS
 from tablewright.plans.sql_text import SHOP_COLUMNS, shop_clean_select
 
@@ -46,8 +47,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, state_dir: str |
     run = state_dir or scratch_path(spark, "stream_quality_monitor")
     sink = distinct_appender(f"{run}/distinct", "loaded_at", batch_figures(TILL_RECORDS, f"{run}/figures"))
     run_stream(spark, data_dir, "*shop_txn*.parquet", TILL_RECORDS, f"{run}/checkpoint", sink, files_at_once)
-    return quality_from_figures(spark.read.parquet(f"{run}/figures"), spark.read.schema(TILL_RECORDS).parquet(f"{run}/distinct"),
-                                len(TILL_RECORDS.fields))
+    return quality_from_figures(kept_table(spark, f"{run}/figures", "rows long, missing_cells long"),
+                                kept_table(spark, f"{run}/distinct", TILL_RECORDS), len(TILL_RECORDS.fields))
 
 
 def upsert_txn_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

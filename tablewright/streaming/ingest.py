@@ -65,12 +65,13 @@ def run_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: T.S
                sink: Callable[[DataFrame, int], None], max_files_per_trigger: int | None = None) -> None:
     """Process every file now in ``source_dir`` matching ``file_glob``, then stop.
 
+    A match may also be a folder, as Spark writes tables; all its files are read.
     Progress is kept in ``checkpoint``; a later run resumes after the last
     committed batch."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source_dir).writeStream.foreachBatch(sink)
+    query = (reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}").writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 

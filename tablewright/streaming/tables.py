@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, path_exists
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -15,3 +16,8 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     stable = materialize(df)
     (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def kept_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table at ``path``, without rows as long as no batch has come."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)

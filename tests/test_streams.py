@@ -31,3 +31,20 @@ def test_stopped_and_started_again(spark, small_dir, tmp_path, job, table, schem
     arrive(first.limit(50), "repeats", whole)
     expected = sorted(map(str, job(spark, str(whole)).select(columns).collect()))
     assert sorted(map(str, resumed.select(columns).collect())) == expected == sorted(map(str, again.select(columns).collect()))
+
+
+@pytest.mark.parametrize("job, table, schema", [
+    (streams.stream_txn_ingest, "shop_txn", TILL_RECORDS), (streams.stream_quality_monitor, "shop_txn", TILL_RECORDS)])
+def test_tables_in_folders(spark, small_dir, tmp_path, job, table, schema):
+    df = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(500)
+    df.repartition(3).write.parquet(str(tmp_path / f"folder/{table}.parquet"))
+    df.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (tmp_path / "file").mkdir()
+    next((tmp_path / "one").glob("part-*.parquet")).rename(tmp_path / f"file/{table}.parquet")
+    found, expected = (sorted(map(str, job(spark, str(tmp_path / kind)).collect())) for kind in ("folder", "file"))
+    assert found == expected and found
+
+
+def test_before_any_row_arrives(spark, tmp_path):
+    assert streams.stream_txn_ingest(spark, str(tmp_path)).count() == 0
+    assert tuple(streams.stream_quality_monitor(spark, str(tmp_path)).first()) == (0, 0, 0, None, None, None)
