@@ -34,7 +34,8 @@ def test_stopped_and_started_again(spark, small_dir, tmp_path, job, table, schem
 
 
 @pytest.mark.parametrize("job, table, schema", [
-    (streams.stream_txn_ingest, "shop_txn", TILL_RECORDS), (streams.stream_quality_monitor, "shop_txn", TILL_RECORDS)])
+    (streams.stream_txn_ingest, "shop_txn", TILL_RECORDS), (streams.stream_quality_monitor, "shop_txn", TILL_RECORDS),
+    (streams.stream_traffic_daily, "store_traffic", DOOR_COUNTS)])
 def test_tables_in_folders(spark, small_dir, tmp_path, job, table, schema):
     df = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(500)
     df.repartition(3).write.parquet(str(tmp_path / f"folder/{table}.parquet"))
@@ -47,4 +48,5 @@ def test_tables_in_folders(spark, small_dir, tmp_path, job, table, schema):
 
 def test_before_any_row_arrives(spark, tmp_path):
     assert streams.stream_txn_ingest(spark, str(tmp_path)).count() == 0
+    assert streams.stream_traffic_daily(spark, str(tmp_path)).count() == 0
     assert tuple(streams.stream_quality_monitor(spark, str(tmp_path)).first()) == (0, 0, 0, None, None, None)
