@@ -20,6 +20,17 @@ def test_holt_winters_continues_a_season():
     assert np.allclose(models.smoothing_forecast(y, 4, 4), want, atol=1e-3)
 
 
+def test_many_series_at_once():
+    """Each series gets the fit that it gets alone, whatever lengths the others have, and a broken one stops none."""
+    rng = np.random.default_rng(4)
+    series = [50 + np.cumsum(rng.normal(size=n)) + 5 * np.sin(2 * np.pi * np.arange(n) / 7) for n in (90, 41, 200, 90)]
+    for together in (lambda ys: models.smoothing_forecasts(ys, 14, 7), lambda ys: models.smoothing_forecasts(ys, 14),
+                     lambda ys: models.arima_forecasts(ys, 0, 14), lambda ys: models.arima_forecasts(ys, 1, 14)):
+        found = together([*series, np.full(60, np.nan)])
+        for y, forecast in zip(series, found):
+            assert forecast == pytest.approx(together([y])[0], rel=1e-3)
+
+
 def _arma(n, phi, theta, seed):
     rng = np.random.default_rng(seed)
     e = rng.normal(size=n + 1)
