@@ -82,7 +82,8 @@ def stream_traffic_daily(spark: SparkSession, data_dir: str, state_dir: str | No
         merge_daily_reports(batch, latest, daily)
 
     run_stream(spark, data_dir, "*store_traffic*.parquet", DOOR_COUNTS, f"{run}/checkpoint", sink, files_at_once)
-    return kept_table(spark, daily, "store_id long, counted_on date, visitors long, sensors int")
+    return kept_table(spark, daily, "store_id long, counted_on date, visitors long, sensors int").select(
+        "store_id", "counted_on", "visitors", "sensors")
 
 
 STREAM_TRAFFIC_DAILY_SQL = """

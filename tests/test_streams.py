@@ -44,6 +44,8 @@ def test_tables_in_folders(spark, small_dir, tmp_path, job, table, schema):
     next((tmp_path / "one").glob("part-*.parquet")).rename(tmp_path / f"file/{table}.parquet")
     found, expected = (sorted(map(str, job(spark, str(tmp_path / kind)).collect())) for kind in ("folder", "file"))
     assert found == expected and found
+    (tmp_path / "none").mkdir()
+    assert job(spark, str(tmp_path / "none")).columns == job(spark, str(tmp_path / "file")).columns
 
 
 def test_before_any_row_arrives(spark, tmp_path):
