@@ -41,6 +41,18 @@ def test_merged_files(spark, tmp_path):
         assert sorted(written) == sorted(own)
 
 
+def test_stored_steps_change_nothing(spark):
+    # Made-up uploads, one of them without a readable line.
+    files = spark.createDataFrame([(1, "a.csv", ","), (2, "b.csv", ";"), (3, "c.csv", ",")], "file_id long, file_name string, delimiter string")
+    lines = spark.createDataFrame([(1, 1, "id,n"), (1, 2, "1,x"), (1, 3, "2,"), (2, 1, "id;v"), (2, 2, "1;2.5")], "file_id long, line_no int, line string")
+    stored = []
+    once = scan_uploads(files, lines, keep=lambda df: stored.append(df.localCheckpoint()) or stored[-1])
+    plain = scan_uploads(files, lines)
+    for part in ("manifest", "headers", "cells"):
+        found, expected = getattr(once, part), getattr(plain, part)
+        assert any(found is df for df in stored) and sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_figures_agree(spark, small_dir):
     rows = uploads.clean_upload_sessions_tables(spark, small_dir).where("kind = 'row'")
     missing = F.size(F.filter("cells", lambda c: c.isNull()))
