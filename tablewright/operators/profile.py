@@ -5,9 +5,10 @@ Each profile is one or two wide aggregates over the table, never an action per c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +16,7 @@ from tablewright.functions.values import (
     bool_text, is_missing, kind_of, numeric_columns, percent, q, quality_score as score_of, text_columns,
     value_of, without_nans,
 )
-from tablewright.operators.quantiles import exact_quantiles, null_safe_join
+from tablewright.operators.quantiles import column_quantiles, exact_quantiles, null_safe_join
 
 
 def _epoch():
@@ -109,12 +110,10 @@ def type_distribution(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "type_name string, columns int, is_numeric boolean, is_categorical boolean")
 
 
-def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Numeric columns stacked into ``(keep..., column_name, v double)``, missing values dropped."""
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                         value_of(df, c).cast("double").alias("v")) for c in columns]))
-    return df.select(*[q(k) for k in keep], cells.alias("__c")) \
-        .select(*[q(k) for k in keep], "__c.column_name", "__c.v").where(F.col("v").isNotNull())
+def _figures(df: DataFrame, values: Mapping[str, Column], figures: Callable[[str, Column], list[Column]]) -> dict[str, Row]:
+    """The aggregates that ``figures`` makes of each column's name and values, all in one pass over the table."""
+    found = df.agg(*[F.struct(*figures(c, v)).alias(f"s{i}") for i, (c, v) in enumerate(values.items())]).first()
+    return dict(zip(values, found))
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -122,32 +121,31 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     excess kurtosis (0.0 where undefined), and IQR and z-score outlier counts."""
     cols = list(columns) if columns is not None else [f.name for f in df.schema.fields
                                                       if kind_of(f.dataType) == "number"]
-    long = long_values(df, cols)
-    mom = long.groupBy("column_name").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.stddev_pop("v").alias("sdp"), F.skewness("v").alias("g1"), F.kurtosis("v").alias("g2"))
-    qs = exact_quantiles(long, ["column_name"], "v", [0.25, 0.75], ["q1", "q3"]).drop("n")
-    st = mom.join(qs, "column_name")
-    iqr = F.col("q3") - F.col("q1")
-    st = st.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
-    flagged = long.join(F.broadcast(st.select("column_name", "mean", "sdp", "lo", "hi")), "column_name")
-    counts = flagged.groupBy("column_name").agg(
-        F.count_if((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi"))).alias("outliers_iqr"),
-        F.count_if((F.col("sdp") > 0) & (F.abs(F.col("v") - F.col("mean")) / F.col("sdp") > 3)).alias("outliers_zscore"))
-    n = F.col("n").cast("double")
-    ok_var = F.col("sd") > 0
-    skew = F.when((F.col("n") >= 3) & ok_var,
-                  F.col("g1") * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when((F.col("n") >= 4) & ok_var,
-                  ((n + 1) * F.col("g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
-    out = st.join(counts, "column_name", "left").select(
-        "column_name", "mean",
-        F.coalesce(F.col("sd"), F.lit(0.0)).alias("std"),
-        F.coalesce(skew, F.lit(0.0)).alias("skewness"),
-        F.coalesce(kurt, F.lit(0.0)).alias("kurtosis"),
-        F.coalesce(F.col("outliers_iqr"), F.lit(0)).cast("long").alias("outliers_iqr"),
-        F.coalesce(F.col("outliers_zscore"), F.lit(0)).cast("long").alias("outliers_zscore"))
-    return out
+    schema = ("column_name string, mean double, std double, skewness double, kurtosis double, "
+              "outliers_iqr long, outliers_zscore long")
+    values = {c: value_of(df, c).cast("double") for c in cols}
+
+    def moments(_: str, v: Column) -> list[Column]:
+        n, sdp = F.count(v).cast("double"), F.stddev_pop(v)
+        sd = F.when(n > 1, sdp * F.sqrt(n / (n - 1)))
+        skew = F.when((n >= 3) & (sd > 0), F.skewness(v) * F.sqrt(n * (n - 1)) / (n - 2))
+        kurt = F.when((n >= 4) & (sd > 0), ((n + 1) * F.kurtosis(v) + 6) * (n - 1) / ((n - 2) * (n - 3)))
+        return [(F.sum(v) / n).alias("mean"), sdp.alias("sdp"), *[
+            F.coalesce(x, F.lit(0.0)).alias(name) for name, x in (("std", sd), ("skewness", skew), ("kurtosis", kurt))]]
+
+    def outliers(c: str, v: Column) -> list[Column]:
+        (q1, q3), mean, sdp = quartiles[c], F.lit(found[c]["mean"]), F.lit(found[c]["sdp"])
+        return [F.count_if((v < q1 - 1.5 * (q3 - q1)) | (v > q3 + 1.5 * (q3 - q1))).alias("iqr"),
+                F.count_if((sdp > 0) & (F.abs(v - mean) / sdp > 3)).alias("zscore")]
+
+    found = _figures(df, values, moments) if cols else {}
+    values = {c: v for c, v in values.items() if found[c]["mean"] is not None}
+    if not values:
+        return df.sparkSession.createDataFrame([], schema)
+    quartiles = column_quantiles(df, values, [0.25, 0.75])
+    out = _figures(df, values, outliers)
+    return df.sparkSession.createDataFrame(
+        [(c, *[found[c][x] for x in ("mean", "std", "skewness", "kurtosis")], out[c]["iqr"], out[c]["zscore"]) for c in values], schema)
 
 
 def _text_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
