@@ -3,6 +3,7 @@
 import numpy as np
 
 from tablewright.operators.quantiles import column_quantiles
+from tablewright.sources import csv_files
 
 
 def test_quantiles_of_whole_columns_equal_numpys(spark):
@@ -15,3 +16,12 @@ def test_quantiles_of_whole_columns_equal_numpys(spark):
     for c, values in table.items():
         assert np.allclose(found[c], np.quantile(values, probs))
     assert column_quantiles(rows.limit(0), {"few": rows["few"]}, [0.5]) == {"few": [None]}
+
+
+def test_integers_of_any_length_in_csv_folders(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("fits,over,t\n9223372036854775807,9223372036854775808,1x\n-0000000000000000000001,1,2\n")
+    found = csv_files.read_csv_folder(spark, str(tmp_path))
+    assert dict(found.dtypes) == {"fits": "bigint", "over": "double", "t": "string"}
+    assert sorted(r.fits for r in found.collect()) == [-1, 2**63 - 1]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
