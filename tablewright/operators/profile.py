@@ -48,18 +48,19 @@ def missing_summary(df: DataFrame) -> DataFrame:
 
 
 def column_completeness(df: DataFrame) -> DataFrame:
-    """Per column: present and missing cells, percent missing and distinct present values."""
-    clean = without_nans(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(q(c)).alias(f"p{i}"), F.count_distinct(q(c)).alias(f"d{i}")]
-    wide = clean.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"p{i}").alias("present"),
-                     (F.col("__rows") - F.col(f"p{i}")).alias("missing"),
-                     percent(F.col("__rows") - F.col(f"p{i}"), F.col("__rows")).alias("missing_pct"),
-                     F.col(f"d{i}").alias("distinct"))
-            for i, c in enumerate(df.columns)]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Per column: present and missing cells, percent missing and distinct present values.
+
+    Each column is grouped by itself, so that a task holds the different values of one column only."""
+    parts = []
+    for c in df.columns:
+        cells = df.groupBy(value_of(df, c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(cells.agg(F.lit(c).alias("column_name"),
+                               F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("present"),
+                               F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+                               F.count("value").alias("distinct")))
+    return reduce(DataFrame.unionByName, parts).select(
+        "column_name", "present", "missing", percent(F.col("missing"), F.col("present") + F.col("missing")).alias("missing_pct"),
+        "distinct")
 
 
 def _row_counts(df: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tablewright.operators import profile
 from tablewright.operators.quantiles import column_quantiles
 from tablewright.sources import csv_files
 
@@ -25,3 +26,11 @@ def test_integers_of_any_length_in_csv_folders(spark, tmp_path, capsys):
     assert sorted(r.fits for r in found.collect()) == [-1, 2**63 - 1]
     found.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_columns_are_counted_one_by_one(spark, capsys):
+    rows = spark.createDataFrame([(1, "a", float("nan")), (1, None, 2.0), (2, "A", 2.0)], "a int, b string, c double")
+    found = profile.column_completeness(rows)
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out
+    assert [tuple(r)[:3] + (r.distinct,) for r in found.collect()] == [("a", 3, 0, 2), ("b", 2, 1, 2), ("c", 2, 1, 1)]
