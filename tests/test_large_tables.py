@@ -1,6 +1,7 @@
 """Work on long or wide tables is cut so that a task holds little of it."""
 
 import numpy as np
+import pytest
 
 from tablewright.operators import profile
 from tablewright.operators.quantiles import column_quantiles
@@ -34,3 +35,13 @@ def test_columns_are_counted_one_by_one(spark, capsys):
     found.explain()
     assert "Expand" not in capsys.readouterr().out
     assert [tuple(r)[:3] + (r.distinct,) for r in found.collect()] == [("a", 3, 0, 2), ("b", 2, 1, 2), ("c", 2, 1, 1)]
+
+
+def test_numeric_profiles_shuffle_no_values(spark, capsys):
+    rows = spark.createDataFrame([(float(n), 0.1, None) for n in range(99)] + [(1e6, 0.1, None)], "v double, same double, none double")
+    found = profile.numeric_profile(rows)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    v, same = sorted(found.collect(), key=lambda r: r.column_name, reverse=True)
+    assert (v.column_name, v.outliers_iqr, v.outliers_zscore) == ("v", 1, 1) and v.skewness == pytest.approx(10, abs=0.1)
+    assert tuple(same)[2:] == (0.0, 0.0, 0.0, 0, 0)
