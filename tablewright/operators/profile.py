@@ -16,7 +16,7 @@ from tablewright.functions.values import (
     bool_text, is_missing, kind_of, numeric_columns, percent, q, quality_score as score_of, text_columns,
     value_of, without_nans,
 )
-from tablewright.operators.quantiles import column_quantiles, exact_quantiles, null_safe_join
+from tablewright.operators.quantiles import column_quantiles, null_safe_join
 
 
 def _epoch():
@@ -212,19 +212,16 @@ def describe_all(df: DataFrame) -> DataFrame:
     if mv:
         conv = {c: value_of(df, c) for c in num}
         conv.update({c: _ntz_micros(df, c) for c in tim})
-        # Timestamps also travel as exact decimals so their mean keeps microsecond precision.
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), conv[c].cast("double").alias("v"),
-                                             (conv[c] if c in tim else F.lit(None)).cast("decimal(38,0)").alias("vd"))
-                                    for c in mv]))
-        long = df.select(cells.alias("__c")).select("__c.column_name", "__c.v", "__c.vd")
-        present = long.where(F.col("v").isNotNull())
-        mean = F.coalesce(F.avg("vd").cast("double"), F.avg("v"))
-        mom = long.groupBy("column_name").agg(F.count("v").alias("count"), mean.alias("mean"),
-                                              F.stddev_samp("v").alias("std"), F.min("v").alias("min"),
-                                              F.max("v").alias("max"))
-        qs = exact_quantiles(present, ["column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"]).drop("n")
-        listed = spark.createDataFrame([(c,) for c in mv], "column_name string")  # an empty table has no groups
-        st = listed.join(mom, "column_name", "left").join(qs, "column_name", "left")
+        values = {c: v.cast("double") for c, v in conv.items()}
+
+        def moments(c: str, v: Column) -> list[Column]:
+            # The mean of timestamps is taken over exact decimals, so that it keeps microsecond precision.
+            mean = F.avg(conv[c].cast("decimal(38,0)")).cast("double") if c in tim else F.avg(v)
+            return [F.count(v), mean, F.stddev_samp(v), F.min(v), F.max(v)]
+
+        found, quartiles = _figures(df, values, moments), column_quantiles(df, values, [0.25, 0.5, 0.75])
+        st = spark.createDataFrame([(c, *found[c], *quartiles[c]) for c in mv], (
+            "column_name string, count long, mean double, std double, min double, max double, p25 double, p50 double, p75 double"))
         stats = ["mean", "std", "min", "25%", "50%", "75%", "max"]
         src = {"mean": "mean", "std": "std", "min": "min", "25%": "p25", "50%": "p50", "75%": "p75", "max": "max"}
         tim_list = F.array(*[F.lit(c) for c in tim]) if tim else F.array().cast("array<string>")

@@ -45,3 +45,12 @@ def test_numeric_profiles_shuffle_no_values(spark, capsys):
     v, same = sorted(found.collect(), key=lambda r: r.column_name, reverse=True)
     assert (v.column_name, v.outliers_iqr, v.outliers_zscore) == ("v", 1, 1) and v.skewness == pytest.approx(10, abs=0.1)
     assert tuple(same)[2:] == (0.0, 0.0, 0.0, 0, 0)
+
+
+def test_descriptions_sort_no_numbers(spark, capsys):
+    rows = spark.createDataFrame([(n % 10, float(n)) for n in range(101)], "a int, b double")
+    found = profile.describe_all(rows)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert {r.stat: r.num_value for r in found.where("column_name = 'b'").collect()} == {
+        "count": 101, "mean": 50, "std": pytest.approx(np.std(range(101), ddof=1)), "min": 0, "25%": 25, "50%": 50, "75%": 75, "max": 100}
