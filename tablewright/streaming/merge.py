@@ -34,8 +34,8 @@ def upsert(batch: DataFrame, target: str, key: str, order: Sequence[Column], buc
     spark = batch.sparkSession
     rows = without_nans(batch).withColumn(BUCKET, F.pmod(F.xxhash64(q(key)), F.lit(buckets)).cast("int"))
     if path_exists(spark, target):
-        touched = rows.select(BUCKET).distinct()
-        old = spark.read.parquet(target).join(touched, BUCKET, "left_semi").select(*rows.columns)
+        touched = [row[0] for row in rows.select(BUCKET).distinct().collect()]
+        old = spark.read.parquet(target).where(F.col(BUCKET).isin(touched)).select(*rows.columns)
         rows = rows.unionByName(old)
     replace_partitions(_winners(rows, [key], order), target, [BUCKET])
 

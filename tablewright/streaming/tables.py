@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import materialize, path_exists
+from tablewright.runtime import path_exists, written
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` into the partitions it holds, replacing exactly those partitions.
 
-    The rows are checkpointed first, so ``df`` may be computed from the very
-    partitions it replaces."""
-    stable = materialize(df)
+    If there is a table, the rows are written elsewhere first, as compressed Parquet,
+    so ``df`` may be computed from the very partitions it replaces."""
+    stable = written(df, "replacing") if path_exists(df.sparkSession, path) else df
     (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -1,11 +1,15 @@
 """Work on long or wide tables is cut so that a task holds little of it."""
 
+import os
+
 import numpy as np
 import pytest
 
 from tablewright.operators import profile
 from tablewright.operators.quantiles import column_quantiles
+from tablewright.runtime import shared_root
 from tablewright.sources import csv_files
+from tablewright.streaming.merge import latest_wins_order, upsert
 
 
 def test_quantiles_of_whole_columns_equal_numpys(spark):
@@ -54,3 +58,14 @@ def test_descriptions_sort_no_numbers(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
     assert {r.stat: r.num_value for r in found.where("column_name = 'b'").collect()} == {
         "count": 101, "mean": 50, "std": pytest.approx(np.std(range(101), ddof=1)), "min": 0, "25%": 25, "50%": 50, "75%": 75, "max": 100}
+
+
+def test_upserts_keep_no_uncompressed_copy(spark, tmp_path):
+    def copies():
+        return {f for d, _, files in os.walk(shared_root(spark).removeprefix("file:")) for f in files if "/rdd-" in d}
+
+    before, order = copies(), latest_wins_order("t", "v", [])
+    for batch in ([(1, 1, 1.0), (2, 1, 1.0)], [(2, 2, 5.0), (3, 2, 1.0)]):
+        upsert(spark.createDataFrame(batch, "id int, t int, v double"), f"{tmp_path}/table", "id", order)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/table").select("id", "t", "v").collect()) == [(1, 1, 1.0), (2, 2, 5.0), (3, 2, 1.0)]
+    assert copies() == before
