@@ -69,3 +69,11 @@ def test_upserts_keep_no_uncompressed_copy(spark, tmp_path):
         upsert(spark.createDataFrame(batch, "id int, t int, v double"), f"{tmp_path}/table", "id", order)
     assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/table").select("id", "t", "v").collect()) == [(1, 1, 1.0), (2, 2, 5.0), (3, 2, 1.0)]
     assert copies() == before
+
+
+def test_csv_files_are_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    rows = spark.range(35).coalesce(1)
+    csv_files.write_csv(rows, f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert csv_files.read_csv(spark, f"{tmp_path}/csv", rows.schema).count() == 35
