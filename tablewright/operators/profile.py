@@ -171,12 +171,18 @@ def category_samples(df: DataFrame, order_by: Sequence[str], columns: Sequence[s
     """Per text column with values: distinct count and the first ``k`` distinct
     values in row order (``order_by``, then the value itself).
 
-    The top-k filter over a window lets Spark keep only k rows per column in each
-    partition before the shuffle."""
+    The distinct values and the first key of their first rows are found first. Only rows up to
+    the k-th of these can hold a sample, so only they are compared by all keys."""
     cols = list(columns) if columns is not None else text_columns(df)
     long = _text_long(df, cols, keep=order_by)
-    first = long.groupBy("column_name", "value").agg(F.min(F.struct(*[q(o) for o in order_by])).alias("o"))
-    distinct = first.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    key = q(order_by[0])
+    seen = long.groupBy("column_name", "value").agg(F.min(key).alias("__t"), F.max(key.isNull()).alias("__none"))
+    distinct = seen.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    soonest = Window.partitionBy("column_name").orderBy(F.when(~F.col("__none"), F.col("__t")))  # NULL comes first
+    until = (seen.withColumn("__rank", F.rank().over(soonest)).where(F.col("__rank") <= k)
+             .groupBy("column_name").agg(F.max(F.when(~F.col("__none"), F.col("__t"))).alias("__until")))
+    early = long.join(F.broadcast(until), "column_name").where(key.isNull() | (key <= F.col("__until")))
+    first = early.groupBy("column_name", "value").agg(F.min(F.struct(*[q(o) for o in order_by])).alias("o"))
     w = Window.partitionBy("column_name").orderBy("o", "value")
     top = first.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
     samples = top.groupBy("column_name").agg(

@@ -77,3 +77,11 @@ def test_csv_files_are_cut(spark, tmp_path, monkeypatch):
     csv_files.write_csv(rows, f"{tmp_path}/csv")
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
     assert csv_files.read_csv(spark, f"{tmp_path}/csv", rows.schema).count() == 35
+
+
+def test_samples_come_from_the_first_rows(spark, capsys):
+    rows = spark.createDataFrame([(5, 1, "e"), (None, 2, "n"), (1, 2, "b"), (1, 1, "c"), (1, 2, "a"), (7, 1, "n"), (2, 1, None)], "t int, i int, v string")
+    found = profile.category_samples(rows, ["t", "i"], k=3)
+    found.explain()
+    assert "min(t" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("v", 5, ["n", "c", "a"])]
