@@ -63,11 +63,21 @@ def column_completeness(df: DataFrame) -> DataFrame:
         "distinct")
 
 
+def _row_groups(df: DataFrame, *figures: Column) -> DataFrame:
+    """Equal rows grouped, with their count ``__c`` and ``figures``; NULL equals NULL and NaN equals NaN.
+
+    Rows are told apart by 128 bits, two hashes of their cells in opposite order, so that a group takes
+    the same little memory however wide the rows are."""
+    cells = [q(c) for c in df.columns]
+    gaps = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in cells])  # hashes pass over NULL
+    return df.groupBy(F.xxhash64(gaps, *cells).alias("__h1"), F.xxhash64(*cells[::-1], gaps).alias("__h2")).agg(
+        F.count(F.lit(1)).alias("__c"), *figures)
+
+
 def _row_counts(df: DataFrame) -> DataFrame:
     """rows and distinct rows; grouping treats NULL = NULL and NaN = NaN."""
-    groups = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
-    return groups.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("rows"),
-                      F.count(F.lit(1)).alias("distinct_rows"))
+    return _row_groups(df).agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("rows"),
+                               F.count(F.lit(1)).alias("distinct_rows"))
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
@@ -80,11 +90,10 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 def quality_figures(df: DataFrame) -> DataFrame:
     """rows, missing cells, duplicate rows, both percentages and the quality score, in one pass.
 
-    Rows are grouped by all columns; missing cells are counted per distinct row
-    and weighted by its count, so one shuffle serves both figures."""
+    Missing cells are counted per group of equal rows, so one shuffle serves both figures."""
     ncols = len(df.columns)
     miss = _missing_total(df) if df.columns else F.lit(0)
-    groups = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"), miss.alias("__m"))
+    groups = _row_groups(df, miss.alias("__m"))
     tot = groups.agg(F.coalesce(F.sum("__c"), F.lit(0)).cast("long").alias("rows"),
                      F.count(F.lit(1)).cast("long").alias("__d"),
                      F.coalesce(F.sum("__m"), F.lit(0)).cast("long").alias("missing_cells"))

@@ -85,3 +85,12 @@ def test_samples_come_from_the_first_rows(spark, capsys):
     found.explain()
     assert "min(t" in capsys.readouterr().out
     assert [tuple(r) for r in found.collect()] == [("v", 5, ["n", "c", "a"])]
+
+
+def test_repeated_rows_are_found_without_shuffling_cells(spark, capsys):
+    rows = spark.createDataFrame([(1, None, "x"), (None, 1, "x"), (1, None, "x"), (None, None, "x"), (None, None, None)], "a int, b int, note string")
+    found = profile.quality_figures(rows)
+    found.explain()
+    assert not any("hashpartitioning" in line and "note" in line for line in capsys.readouterr().out.splitlines())
+    assert (found.first().rows, found.first().duplicate_rows, found.first().missing_cells) == (5, 1, 8)
+    assert profile.duplicate_summary(rows).first().duplicate_rows == 1
