@@ -24,6 +24,12 @@ def test_quantiles_of_whole_columns_equal_numpys(spark):
     assert column_quantiles(rows.limit(0), {"few": rows["few"]}, [0.5]) == {"few": [None]}
 
 
+def test_long_columns_are_cut_by_small_sketches(spark, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.functions.percentile_approx")  # about four times as slow as a KLL sketch
+    rows = spark.range(300_000, numPartitions=5).selectExpr("id * 7919 % 300000 * 1.0D as v", "cast(null as double) as none")
+    assert column_quantiles(rows, {c: rows[c] for c in rows.columns}, [0.25, 0.75]) == {"v": [74999.75, 224999.25], "none": [None, None]}
+
+
 def test_integers_of_any_length_in_csv_folders(spark, tmp_path, capsys):
     (tmp_path / "a.csv").write_text("fits,over,t\n9223372036854775807,9223372036854775808,1x\n-0000000000000000000001,1,2\n")
     found = csv_files.read_csv_folder(spark, str(tmp_path))
