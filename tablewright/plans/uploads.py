parse_timestamps: read uploaded files once for layouts and timestamps

Symptom: parse_timestamps shuffled many times what the uploaded lines hold, and its plan grew so large that the driver ran out of memory.
Evidence: for 302,138 lines the run was stopped at 1,500 MB of driver memory; until then it had written 446 MB and read 1,110 MB of shuffle, in a plan with 128 exchanges. The scan of the files stood in the plan twice: once to find each column's layout, once to parse its cells.
Fix: the cells of date columns are stored once, and both steps read them. promote_timestamps uses the same cells.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 296 s, shuffle 4.92 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 282 -> 144 MB; at 6 GB of input CPU 4691 -> 832 s, shuffle 28.34 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.65 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 326 -> 271 MB; with hot keys, at 1 GB of input CPU 1613 -> 309 s, shuffle 5.10 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.11 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 282 -> 144 MB.

@@ -89,8 +89,10 @@ def _parsed_cells(cells: DataFrame) -> DataFrame:
 
 
 def _date_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    cells = scan(spark, data_dir).cells
-    return _parsed_cells(cells.where(F.lower("column_name").contains("date")))
+    """The cells of date columns with their timestamps. They're stored first, because layouts are found in the
+    same cells that are then parsed: otherwise all files would be read and split twice."""
+    cells = scan(spark, data_dir).cells.where(F.lower("column_name").contains("date"))
+    return _parsed_cells(written(cells.select("file_id", "row_no", "col_pos", "column_name", "cell"), "dates"))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,8 @@ def test_ranking_of_files(spark, folder):
     assert scores == sorted(scores)
     figures = {r.file_id: (r.rows, r.missing_cells, r.duplicate_rows) for r in rows}
     assert figures[2] == (5, 3, 1) and figures[3] == (3, 1, 0)
+
+
+@pytest.mark.parametrize("job", [uploads.parse_timestamps, uploads.promote_timestamps])
+def test_layouts_and_timestamps_share_stored_cells(spark, small_dir, job):
+    assert not [path for path in job(spark, small_dir).inputFiles() if "upload_lines" in path]
